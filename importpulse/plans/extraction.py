@@ -198,9 +198,12 @@ u AS (
 """
 
 
-def with_extraction(select: str) -> str:
-    """A DuckDB query that can use the extraction CTEs."""
-    return f"WITH {EXTRACTION_CTES.strip()}\n{select.strip()}\n"
+def with_extraction(select: str, extra_ctes: str = "") -> str:
+    """A DuckDB query that can use the extraction CTEs (and optional extra ones)."""
+    ctes = EXTRACTION_CTES.strip()
+    if extra_ctes.strip():
+        ctes += ",\n" + extra_ctes.strip()
+    return f"WITH {ctes}\n{select.strip()}\n"
 
 
 SCAN_COMMIT_DUMP_SQL = with_extraction("SELECT line_id, commit_date, value FROM lines")
