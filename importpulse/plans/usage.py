@@ -217,19 +217,6 @@ def run_dropped_imports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_rebuild_import_catalog_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every pair in the catalog or in stored usage, with where it was found."""
-    catalog = read_table(spark, folder, "import_catalog").select(*PAIR).distinct()
-    used = stored_usage(spark, folder).select(*PAIR).distinct()
-    c = catalog.withColumn("in_catalog", F.lit(True))
-    u = used.withColumn("in_usage", F.lit(True))
-    return c.join(u, PAIR, "full").select(
-        *PAIR,
-        F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
-        F.coalesce("in_usage", F.lit(False)).alias("in_usage"),
-    )
-
-
 # ---------------------------------------------------------------------------
 # DuckDB oracles.
 # ---------------------------------------------------------------------------
@@ -438,17 +425,3 @@ SELECT language_name, import_name, additions, removals, additions - removals AS
   FROM records GROUP BY ALL) WHERE removals > additions
 """
 )
-
-REBUILD_IMPORT_CATALOG_SQL = with_extraction(
-    """
-SELECT coalesce(c.language_name, us.language_name) AS language_name,
-       coalesce(c.import_name, us.import_name) AS import_name,
-       c.language_name IS NOT NULL AS in_catalog,
-       us.language_name IS NOT NULL AS in_usage
-FROM c FULL JOIN us USING (language_name, import_name)
-""",
-    """
-c AS (SELECT DISTINCT language_name, import_name FROM import_catalog),
-us AS (SELECT DISTINCT language_name, import_name FROM u)
-""",
-)
