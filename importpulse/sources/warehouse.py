@@ -56,6 +56,35 @@ TABLES: dict[str, tuple[list[str], T.StructType]] = {
     "quarantine": (["file_name"], QUARANTINE_TABLE),
 }
 
+# Tables of the streaming loads.
+FILE_USAGE = "file_usage"  # net usage per day and source file
+ALERTS = "import_alerts"  # pairs missing from the catalog, per micro-batch
+STREAM_TOTALS = "stream_language_totals"  # current language totals of a stream
+TABLES[FILE_USAGE] = (
+    ["commit_date", "source_file"],
+    T.StructType(
+        [
+            T.StructField("language_name", T.StringType()),
+            T.StructField("import_name", T.StringType()),
+            T.StructField("usage_count", T.LongType()),
+            T.StructField("commit_date", T.DateType()),
+            T.StructField("source_file", T.StringType()),
+        ]
+    ),
+)
+TABLES[ALERTS] = (
+    ["epoch"],
+    T.StructType(
+        [
+            T.StructField("language_name", T.StringType()),
+            T.StructField("import_name", T.StringType()),
+            T.StructField("first_date", T.DateType()),
+            T.StructField("epoch", T.LongType()),
+        ]
+    ),
+)
+TABLES[STREAM_TOTALS] = ([], LANGUAGE_TOTALS)
+
 
 def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
@@ -144,3 +173,10 @@ def read_days(
     df = read_stored(spark, warehouse, name)
     col = TABLES[name][0][0]
     return df.where(F.col(col).isin([F.lit(d).cast("date") for d in days]))
+
+
+def read_partitions(
+    spark: SparkSession, warehouse: str, name: str, column: str, values: Sequence[object]
+) -> DataFrame:
+    """Read the partitions of a table whose `column` is one of `values`."""
+    return read_stored(spark, warehouse, name).where(F.col(column).isin(list(values)))
