@@ -91,7 +91,21 @@ def load_usage(spark: SparkSession, lines: DataFrame, warehouse: str, days: list
     usage = R.daily_import_usage(records)
     W.write_daily_partition(usage, warehouse, days)
     stored = W.read_days(spark, warehouse, "commits", days)
-    return LoadResult(stored, {k: int(v) for k, v in observation.get.items()})
+    return LoadResult(stored, _observed_counts(observation))
+
+
+def _observed_counts(observation: Observation) -> dict[str, int]:
+    """The observed line counts; zero when no line reached the observed step.
+
+    When Spark proves at planning time that no input row exists (for example
+    a filtered local table), the observed step never runs and reports nothing.
+    """
+    try:
+        return {k: int(v) for k, v in observation.get.items()}
+    except Exception as err:
+        if "toPyRow" not in str(err):
+            raise
+        return {"lines": 0, "dropped_lines": 0}
 
 
 def extend_catalog(spark: SparkSession, usage: DataFrame, warehouse: str, days: list[str]) -> DataFrame:
