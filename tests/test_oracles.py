@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL in DuckDB."""
+"""Every job with DuckDB SQL beside it returns the same rows as that SQL."""
 
 import importlib
 
