@@ -271,6 +271,17 @@ def store_quarantine(bad_lines: DataFrame, warehouse: str) -> None:
     W.write_partitions(bad_lines, warehouse, "quarantine")
 
 
+def store_rejected_requests(rejected: DataFrame, warehouse: str, checked_date: str) -> None:
+    """Write the rejected dashboard requests of one validation day to their own table."""
+    day = validate_day(checked_date)
+    W.write_partitions(
+        rejected.withColumn("checked_date", F.lit(day).cast("date")),
+        warehouse,
+        W.REJECTED_REQUESTS,
+        replace=[(day,)],
+    )
+
+
 def quarantined_per_file(spark: SparkSession, warehouse: str) -> DataFrame:
     """How many lines each dump file has in quarantine."""
     return (

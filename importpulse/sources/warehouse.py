@@ -9,6 +9,7 @@ Layout under a warehouse folder:
     daily_language_totals/commit_date=D/    net totals per language and day
     received_commits/received_date=R/batch_id=I/   late batches as they arrive
     quarantine/file_name=F/                 dump lines that could not be parsed
+    rejected_requests/checked_date=D/       dashboard requests that cannot be served
 
 Every write replaces whole partitions, so repeating a load gives the same
 tables instead of adding rows twice. A replaced day that comes out empty is
@@ -85,6 +86,19 @@ TABLES[ALERTS] = (
 )
 TABLES[STREAM_TOTALS] = ([], LANGUAGE_TOTALS)
 
+# Dashboard requests that cannot be served, by the day they were validated.
+REJECTED_REQUESTS = "rejected_requests"
+TABLES[REJECTED_REQUESTS] = (
+    ["checked_date"],
+    T.StructType(
+        [
+            T.StructField("request_id", T.LongType()),
+            T.StructField("reason", T.StringType()),
+            T.StructField("checked_date", T.DateType()),
+        ]
+    ),
+)
+
 
 def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"

@@ -9,6 +9,8 @@ from importpulse.operators import quality as Q
 from importpulse.operators import requests as Rq
 from importpulse.plans import checks as C
 from importpulse.plans import extraction as X
+from importpulse.plans import loads as L
+from importpulse.sources import warehouse as W
 from importpulse.sources.tables import TREND_REQUESTS, read_dump_text
 
 
@@ -63,3 +65,14 @@ def test_request_validation_reasons(spark):
     got = {r.request_id: r.reason for r in Rq.validate_trend_requests(requests).collect()}
     assert got == {1: "empty_list", 2: "begin_after_end", 3: "unknown_language", 4: "unknown_language", 6: "empty_list"}
     assert Rq.rejected_request_count(requests).first().rejected_empty == 2
+
+
+def test_rejected_requests_are_stored_once_per_day(spark, scratch):
+    at = dt.datetime(2024, 3, 14, 9, 0, tzinfo=dt.timezone.utc)
+    # Made-up dashboard requests.
+    requests = spark.createDataFrame([(1, at, "Python", [], None, None), (2, at, "Go", ["fmt"], None, None)], TREND_REQUESTS)
+    rejected = Rq.validate_trend_requests(requests)
+    L.store_rejected_requests(rejected, scratch, "2024-03-14")
+    L.store_rejected_requests(rejected, scratch, "2024-03-14")
+    stored = W.read_stored(spark, scratch, W.REJECTED_REQUESTS).collect()
+    assert sorted((r.request_id, r.reason) for r in stored) == [(1, "empty_list"), (2, "unknown_language")]
