@@ -216,8 +216,10 @@ def cooccurrence_components(incidence: DataFrame, max_rounds: int = 100) -> Data
 
     `incidence` holds (line_id, language_name, import_name) rows. Each import
     starts as its own label; every round, each commit takes the smallest
-    label of its imports and each import the smallest label of its commits.
-    Labels only shrink, so the rounds stop when none changes. Working on the
+    label of its imports, each import the smallest label of its commits, and
+    then the label of its label (pointer jumping, which shortens long chains
+    of labels quickly). Labels only shrink, so the rounds stop when none
+    changes. Working on the
     commit-import incidence never pairs imports with each other. Each round's
     labels are stored with checkpoint() in the session's checkpoint folder,
     which cuts lineage, so a lost executor repeats at most one round.
@@ -227,12 +229,19 @@ def cooccurrence_components(incidence: DataFrame, max_rounds: int = 100) -> Data
     for _ in range(max_rounds):
         line_label = edges.join(labels, "node").groupBy("line_id").agg(F.min("label").alias("label"))
         offered = edges.join(line_label, "line_id").select("node", "label")
-        new = (
+        spread = (
             offered.unionByName(labels.select("node", "label"))
             .groupBy("node")
             .agg(F.min("label").alias("label"))
         )
-        new = new.checkpoint()
+        # Pointer jumping: take the label of one's label. A label is always a
+        # node of the same component, so this only shortens label chains.
+        via = spread.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
+        new = (
+            spread.join(via, "label", "left")
+            .select("node", F.coalesce("label_of_label", "label").alias("label"))
+            .checkpoint()
+        )
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         )
