@@ -28,8 +28,8 @@ from importpulse.llm.common import components, mix, read, shingle_hashes, small,
 # With 24 bands of 5 values, a pair of similarity 0.85 shares no band once in
 # a million; at 0.8 once in ten thousand.
 BANDS, VALUES = 24, 5
-ALL_PAIRS = 8
-DRAWN = 3
+ALL_PAIRS = 12
+DRAWN = 6
 _FACTORS = mix(np.arange(1, BANDS * VALUES // 2 + 1, dtype=np.uint64)) | np.uint64(1)
 _PLACES = np.random.default_rng(7).permutation(BANDS * VALUES).reshape(BANDS, VALUES)
 _STEP = 8192
