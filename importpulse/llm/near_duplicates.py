@@ -6,12 +6,11 @@ evaluations fill the signature; bands of values bucket similar sets. Documents
 with equal sets are one class from the start, so copies cost nothing later.
 
 Buckets are not expanded into all pairs. Every member is compared with its
-bucket's most central member, the one that shares most buckets with others, and
-with DRAWN members that each bucket draws by hash, so that a document has new
-partners in every bucket. Buckets of up to ALL_PAIRS members are compared in
-full. Members of larger buckets that are linked with nothing so far are bucketed
-again by two bands at once and compared in the same way. Links are confirmed on
-the full sets.
+bucket's most central member, the one that shares most buckets with others;
+buckets of up to ALL_PAIRS members are compared in full. Members of larger
+buckets that are linked with nothing so far are then compared with DRAWN members
+that each bucket draws by hash, so they meet new partners in every bucket. Links
+are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from importpulse.llm.common import components, mix, read, shingle_hashes, small,
 # a million; at 0.8 once in ten thousand.
 BANDS, VALUES = 24, 5
 ALL_PAIRS = 12
-DRAWN = 6
+DRAWN = 12
 _FACTORS = mix(np.arange(1, BANDS * VALUES // 2 + 1, dtype=np.uint64)) | np.uint64(1)
 _PLACES = np.random.default_rng(7).permutation(BANDS * VALUES).reshape(BANDS, VALUES)
 _STEP = 8192
@@ -80,20 +79,30 @@ def _shingle_set(width: int):
 def _candidates(entries: DataFrame) -> DataFrame:
     """Pairs (a, b) to compare, from bucket entries (key, digest, n_shingles, members)."""
     weight = entries.groupBy("digest").agg(F.sum("members").alias("weight"))
-    drawn = [F.max(F.struct(F.xxhash64(F.lit(i), "key", "digest"), "digest", "n_shingles")) for i in range(DRAWN)]
-    centres = F.array(*(F.struct(f"c{i}.digest", f"c{i}.n_shingles") for i in range(DRAWN + 1)))
     central = (
         entries.join(weight, "digest")
         .groupBy("key")
-        .agg(*(top.alias(f"c{i}") for i, top in enumerate([*drawn, F.max(F.struct("weight", "digest", "n_shingles"))])))
-        .select("key", F.explode(F.array_distinct(centres)).alias("top"))
+        .agg(F.max(F.struct("weight", "digest", "n_shingles")).alias("top"))
         .select("key", F.col("top.digest").alias("b"), F.col("top.n_shingles").alias("n_b"))
     )
     member = entries.select("key", F.col("digest").alias("a"), F.col("n_shingles").alias("n_a"), "members")
     few = entries.where(F.col("members") <= ALL_PAIRS).select("key", F.col("digest").alias("b"), F.col("n_shingles").alias("n_b"))
     to_centre = member.join(central, "key").where("a <> b").drop("members")
     among_few = member.where(F.col("members") <= ALL_PAIRS).drop("members").join(few, "key").where("a < b")
-    pairs = to_centre.unionByName(among_few)
+    return _distinct_pairs(to_centre.unionByName(among_few))
+
+
+def _late_candidates(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of the members of large buckets that are linked with nothing yet and DRAWN members of each of their buckets."""
+    large = entries.where(F.col("members") > ALL_PAIRS)
+    linked = links.select("a").union(links.select("b")).distinct().select(F.col("a").alias("digest"))
+    loose = large.join(linked, "digest", "left_anti").select("key", F.col("digest").alias("a"), F.col("n_shingles").alias("n_a"))
+    draws = [F.max(F.struct(F.xxhash64(F.lit(i), "key", "digest"), "digest", "n_shingles")).alias(f"d{i}") for i in range(DRAWN)]
+    drawn = large.groupBy("key").agg(*draws).select("key", F.explode(F.array_distinct(F.array(*(F.struct(f"d{i}.digest", f"d{i}.n_shingles") for i in range(DRAWN))))).alias("d"))
+    return _distinct_pairs(loose.join(drawn.select("key", F.col("d.digest").alias("b"), F.col("d.n_shingles").alias("n_b")), "key").where("a <> b"))
+
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("n_a", "n_b").alias("fewer"), F.greatest("n_a", "n_b").alias("more")).distinct()
 
 
@@ -135,11 +144,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = stored(sets.dropDuplicates(["digest"]), "sets")
     links = stored(_links(_candidates(entries), sets, percent), "links")
 
-    linked = links.union(links.select("b", "a")).groupBy("a").count().select(F.col("a").alias("digest"))
-    loose = entries.where(F.col("members") > ALL_PAIRS).join(linked, "digest", "left_anti").select("key", "digest", "n_shingles")
-    other = loose.select("digest", F.col("key").alias("key_2"))
-    twice = loose.join(other, "digest").where("key < key_2").select("digest", "n_shingles", F.xxhash64("key", "key_2").alias("key"))
-    late = _links(_candidates(stored(_with_members(twice), "entries")), sets, percent)
+    late = _links(_late_candidates(entries, links), sets, percent)
 
     ids = classes.select("digest", "first_id")
     edges = links.union(late).join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
