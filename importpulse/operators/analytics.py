@@ -211,7 +211,7 @@ def usage_spike_days(
     return scored.where((F.col("usage_count") >= min_usage) & jump)
 
 
-def cooccurrence_components(incidence: DataFrame, max_rounds: int = 100) -> DataFrame:
+def cooccurrence_components(incidence: DataFrame) -> DataFrame:
     """Connected components of imports linked by being added in the same commit.
 
     `incidence` holds (line_id, language_name, import_name) rows. Each import
@@ -224,9 +224,9 @@ def cooccurrence_components(incidence: DataFrame, max_rounds: int = 100) -> Data
     labels are stored with checkpoint() in the session's checkpoint folder,
     which cuts lineage, so a lost executor repeats at most one round.
     """
-    edges = incidence.select("line_id", F.struct(*PAIR).alias("node")).distinct()
+    edges = incidence.select("line_id", F.struct(*PAIR).alias("node")).distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
+    while True:
         line_label = edges.join(labels, "node").groupBy("line_id").agg(F.min("label").alias("label"))
         offered = edges.join(line_label, "line_id").select("node", "label")
         spread = (

@@ -59,7 +59,7 @@ def line_stats(
     rule_langs = list(patterns)
     return dump_lines.select(
         "line_id", "file_name", X.dump_date("file_name").alias("commit_date"), doc.alias("doc")
-    ).select(
+    ).withColumn("changes", changes).select(
         "line_id",
         "file_name",
         "commit_date",
@@ -68,10 +68,10 @@ def line_stats(
         F.coalesce(F.size(F.filter(languages, lambda l: l.isin(rule_langs))), F.lit(0))
         .cast("bigint")
         .alias("rule_files"),
-        F.coalesce(F.size(F.filter(changes, lambda c: c["usage_count"] == 1)), F.lit(0))
+        F.coalesce(F.size(F.filter("changes", lambda c: c["usage_count"] == 1)), F.lit(0))
         .cast("bigint")
         .alias("additions"),
-        F.coalesce(F.size(F.filter(changes, lambda c: c["usage_count"] == -1)), F.lit(0))
+        F.coalesce(F.size(F.filter("changes", lambda c: c["usage_count"] == -1)), F.lit(0))
         .cast("bigint")
         .alias("removals"),
     )
@@ -109,10 +109,10 @@ def dropped_lines_per_file(dump_lines: DataFrame) -> DataFrame:
 def duplicate_line_report(dump_lines: DataFrame) -> DataFrame:
     """Per dump file: lines, distinct line texts, and repeated lines.
 
-    Line texts are compared exactly. Each task first removes its own repeats
-    (partial aggregation), so only distinct texts per task are shuffled.
+    Line texts are compared by their SHA-256 digests, so no text is shuffled.
     """
-    per_text = dump_lines.groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    digest = F.sha2("value", 256).alias("digest")
+    per_text = dump_lines.select("file_name", digest).groupBy("file_name", "digest").agg(F.count(F.lit(1)).alias("n"))
     return per_text.groupBy("file_name").agg(
         F.sum("n").cast("bigint").alias("lines"),
         F.count(F.lit(1)).alias("distinct_lines"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from importpulse.functions.languages import RULE_LANGUAGES
@@ -25,12 +25,12 @@ def utc_date(ts: Column) -> Column:
 def effective_range(requests: DataFrame) -> DataFrame:
     """Add begin and end: the logged dates, each defaulted on its own when null.
 
-    As on the dashboard's date picker, the default end is the day before the
-    request's UTC date and the default begin is 7 days before that default end.
+    The default end is the day before the request's UTC date; the default begin
+    is 7 days before the request's end.
     """
     default_end = F.date_sub(utc_date(F.col("requested_at")), 1)
     end = F.coalesce(F.col("end_date"), default_end)
-    begin = F.coalesce(F.col("begin_date"), F.date_sub(default_end, DEFAULT_TREND_DAYS))
+    begin = F.coalesce(F.col("begin_date"), F.date_sub(end, DEFAULT_TREND_DAYS))
     return requests.withColumn("begin", begin).withColumn("end", end)
 
 
@@ -72,28 +72,22 @@ def serve_trend_requests(requests: DataFrame, usage: DataFrame) -> DataFrame:
     gives nothing. Language and names match exactly.
     """
     ranged = effective_range(requests.where(F.size("import_names") > 0))
-    names = ranged.where(F.col("begin") <= F.col("end")).select(
-        "request_id",
-        "language_name",
-        "begin",
-        "end",
-        F.explode(F.array_distinct("import_names")).alias("import_name"),
-    )
-    cells = names.select(
-        "request_id",
-        "language_name",
-        "import_name",
-        F.explode(F.sequence(F.col("begin"), F.col("end"))).alias("commit_date"),
-    )
+    keys = ["request_id", "language_name", "begin", "end", "names"]
+    asked = ranged.select(*keys[:4], F.array_distinct("import_names").alias("names")).distinct()
     stored = usage.select("commit_date", "language_name", "import_name", "usage_count")
-    answered = cells.join(stored, ["commit_date", "language_name", "import_name"], "left")
-    day = Window.partitionBy("request_id", "commit_date")
-    hit = F.max(F.col("usage_count").isNotNull().cast("int")).over(day)
-    return answered.withColumn("_hit", hit).where(F.col("_hit") == 1).select(
+    found = (
+        asked.withColumn("import_name", F.explode("names"))
+        .join(stored, ["language_name", "import_name"])
+        .where(F.col("commit_date").between(F.col("begin"), F.col("end")))
+    )
+    # Only days with data are answered, so long ranges are never expanded into days.
+    counts = F.map_from_entries(F.collect_list(F.struct("import_name", "usage_count")))
+    answered = found.groupBy(*keys, "commit_date").agg(counts.alias("counts"))
+    return answered.select("request_id", "commit_date", "counts", F.explode("names").alias("import_name")).select(
         "request_id",
         "commit_date",
         "import_name",
-        F.coalesce(F.col("usage_count"), F.lit(0)).cast("bigint").alias("usage_count"),
+        F.coalesce(F.try_element_at("counts", "import_name"), F.lit(0)).cast("bigint").alias("usage_count"),
     )
 
 

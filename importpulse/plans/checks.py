@@ -7,6 +7,8 @@ are DuckDB oracles over views named after the tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from importpulse.operators import extract as E
@@ -14,11 +16,18 @@ from importpulse.operators import quality as Q
 from importpulse.operators import requests as Rq
 from importpulse.plans.extraction import with_extraction
 from importpulse.plans.inputs import dump_lines, stored_usage
+from importpulse.plans import loads as L
+from importpulse.session import new_workspace
+from importpulse.sources import warehouse as W
 from importpulse.sources.tables import read_table
 
 
 def run_quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.quarantine_bad_lines(dump_lines(spark, folder))
+    """Store the lines that can't be parsed in their own table and return them from there."""
+    warehouse = new_workspace(spark, "quarantine")
+    bad = Q.quarantine_bad_lines(dump_lines(spark, folder))
+    L.store_quarantine(bad, warehouse)
+    return W.read_stored(spark, warehouse, "quarantine").select(bad.columns)
 
 
 def run_dump_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +50,11 @@ def run_usage_by_extension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_validate_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return Rq.validate_trend_requests(read_table(spark, folder, "trend_requests"))
+    """Store the rejected requests in their own table and return them from there."""
+    warehouse = new_workspace(spark, "rejected-requests")
+    rejected = Rq.validate_trend_requests(read_table(spark, folder, "trend_requests"))
+    L.store_rejected_requests(rejected, warehouse, dt.date.today().isoformat())
+    return W.read_stored(spark, warehouse, W.REJECTED_REQUESTS).select(rejected.columns)
 
 
 def run_requested_imports_popularity(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +156,7 @@ WHERE (c.request_id, c.commit_date) IN (
     """
 req AS (
   SELECT request_id, language_name, import_names,
-         coalesce(begin_date, CAST(timezone('UTC', requested_at) AS DATE) - 8) AS b,
+         coalesce(begin_date, coalesce(end_date, CAST(timezone('UTC', requested_at) AS DATE) - 1) - 7) AS b,
          coalesce(end_date, CAST(timezone('UTC', requested_at) AS DATE) - 1) AS e
   FROM trend_requests WHERE len(import_names) > 0
 ),

@@ -111,16 +111,15 @@ def _observed_counts(observation: Observation) -> dict[str, int]:
 def extend_catalog(spark: SparkSession, usage: DataFrame, warehouse: str, days: list[str]) -> DataFrame:
     """Append to the catalog the pairs of `usage` it lacks, batch = first day seen.
 
-    The pairs are compared with every batch except those being written, so a
-    rerun of the same days writes the same batches again and adds nothing.
+    The pairs are compared with the whole catalog and only ever appended, so a
+    rerun adds nothing and a corrected dump removes nothing.
     """
     catalog = W.read_stored(spark, warehouse, "imports")
-    others = catalog.where(~F.col("batch").isin(days))
     first_seen = usage.groupBy(*PAIR).agg(
         F.date_format(F.min("commit_date"), "yyyy-MM-dd").alias("batch")
     )
-    added = first_seen.join(others.select(*PAIR), PAIR, "left_anti")
-    W.write_partitions(added, warehouse, "imports", replace=[(d,) for d in days])
+    added = first_seen.join(catalog.select(*PAIR), PAIR, "left_anti")
+    added.write.mode("append").partitionBy("batch").parquet(W.table_path(warehouse, "imports"))
     return W.read_stored(spark, warehouse, "imports").where(F.col("batch").isin(days))
 
 

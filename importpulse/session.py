@@ -60,6 +60,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = _get_checkpoint_dir(spark)
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
     local = tempfile.mkdtemp(prefix="importpulse-")
     _set_checkpoint_dir(spark, local)
     return local
@@ -71,15 +74,9 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 
 
 def _get_checkpoint_dir(spark: SparkSession) -> str | None:
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
+    return spark.sparkContext.getCheckpointDir()
 
 
 def _set_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(path)
-    except Exception:
-        pass
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)

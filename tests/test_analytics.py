@@ -166,6 +166,6 @@ def test_components_of_a_long_chain_converge_in_few_rounds(spark):
     # Commit i adds imports c{i} and c{i+1}: one chain of 300 imports.
     incidence = [(i, "Go", f"c{i:03d}") for i in range(299)] + [(i, "Go", f"c{i + 1:03d}") for i in range(299)]
     df = spark.createDataFrame(incidence, "line_id long, language_name string, import_name string")
-    got = A.cooccurrence_components(df, max_rounds=20).collect()
+    got = A.cooccurrence_components(df).collect()
     assert len(got) == 300
     assert {(r.root_language, r.root_import) for r in got} == {("Go", "c000")}

@@ -76,3 +76,13 @@ def test_rejected_requests_are_stored_once_per_day(spark, scratch):
     L.store_rejected_requests(rejected, scratch, "2024-03-14")
     stored = W.read_stored(spark, scratch, W.REJECTED_REQUESTS).collect()
     assert sorted((r.request_id, r.reason) for r in stored) == [(1, "empty_list"), (2, "unknown_language")]
+
+
+def test_request_begins_a_week_before_its_own_end(spark):
+    at = dt.datetime(2024, 3, 14, 12)
+    # Made-up dashboard requests: only the begin is missing; a very wide range.
+    rows = [(1, at, "Python", ["os"], None, dt.date(2024, 3, 11)), (2, at, "Python", ["os", "re"], dt.date(1, 1, 1), dt.date(9999, 1, 1))]
+    requests = spark.createDataFrame(rows, TREND_REQUESTS)
+    usage = spark.createDataFrame([(dt.date(2024, 3, d), "Python", "os", 5) for d in (3, 4, 11, 12)], "commit_date date, language_name string, import_name string, usage_count long")
+    got = {(r.request_id, r.commit_date.day, r.import_name, r.usage_count) for r in Rq.serve_trend_requests(requests, usage).collect()}
+    assert got == {(1, 4, "os", 5), (1, 11, "os", 5)} | {(2, d, i, n) for d in (3, 4, 11, 12) for i, n in (("os", 5), ("re", 0))}
