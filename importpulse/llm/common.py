@@ -14,15 +14,25 @@ from importpulse.session import new_workspace
 
 # Rows of a few small columns that every executor can hold in memory at once.
 BROADCAST_ROWS = 500_000
+# Texts that a Python worker holds at once; long ones would fill it at Spark's default of 10000.
+BATCH_KEY, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 500
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table `name` stored as `<folder>/<name>.parquet`."""
+    bound_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the session's batches for Python workers to at most BATCH_ROWS rows."""
+    if not 0 < int(spark.conf.get(BATCH_KEY)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_KEY, str(BATCH_ROWS))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` under the shared checkpoint folder and read it back, which cuts its lineage."""
+    bound_batches(df.sparkSession)
     path = new_workspace(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -62,7 +62,7 @@ def test_passages_are_cut_from_the_later_document(docs, none):
 
 def test_compact_windows_hold_every_minimum():
     shingles = np.random.default_rng(1).integers(0, 2**63, 200).astype(np.uint64)
-    windows = passage_dedup.compact_windows(shingles, 20)
+    windows = list(zip(*passage_dedup.compact_windows(shingles, 20), strict=True))
     for first in range(0, 181):
         covering = [key for key, low, high in windows if low <= first and first + 19 <= high]
         assert len({key % passage_dedup.HASHES for key in covering}) == passage_dedup.HASHES
