@@ -127,14 +127,14 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         return pd.Series([likeness(_from_text(x), _from_text(y)) for x, y in zip(a, b, strict=True)], dtype="float64")
 
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), printed(text).alias("fingerprint"))
+    rows = docs.select("doc_id", text.alias("text"))
     partitions = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n, half = F.char_length("text"), F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
     return (
-        with_next(rows, ["text", "fingerprint"], min(partitions, 4000))
-        .select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
-        .withColumn("edited_fingerprint", printed("edited"))
+        with_next(rows, ["text"], min(partitions, 4000))
+        .select("doc_id", "text", "next_text", n.cast("long").alias("n_chars"), edited.alias("edited"))
+        .withColumns({"fingerprint": printed("text"), "next_fingerprint": printed("next_text"), "edited_fingerprint": printed("edited")})
         .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", near("fingerprint", "edited_fingerprint").alias("near_edited"), near("fingerprint", "next_fingerprint").alias("near_next"))
     )
 
