@@ -26,12 +26,13 @@ def uniform(*columns: str | Column) -> Column:
 def poisson(u: Column, mean: Column) -> Column:
     """The smallest k whose cumulative Poisson probability exceeds `u`, up to a negligible tail."""
     most = F.ceil(mean + 10 * F.sqrt(mean) + 20).cast("int")
-    start = F.struct(F.lit(0).alias("k"), F.exp(-mean).alias("p"), F.exp(-mean).alias("total"))
+    # The state carries `u`: named inside the steps, its expression would be computed again in each.
+    start = F.struct(F.lit(0).alias("k"), F.exp(-mean).alias("p"), F.exp(-mean).alias("total"), u.alias("u"))
 
     def onward(state: Column, k: Column) -> Column:
         p = state["p"] * mean / k
-        passed = state["total"] > u
-        return F.struct(F.when(passed, state["k"]).otherwise(k).alias("k"), F.when(passed, state["p"]).otherwise(p).alias("p"), F.when(passed, state["total"]).otherwise(state["total"] + p).alias("total"))
+        further = F.struct(k.alias("k"), p.alias("p"), (state["total"] + p).alias("total"), state["u"].alias("u"))
+        return F.when(state["total"] > state["u"], state).otherwise(further)
 
     return F.aggregate(F.sequence(F.lit(1), most), start, onward, lambda state: state["k"])
 
