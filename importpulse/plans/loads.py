@@ -14,9 +14,10 @@ import datetime as dt
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from importpulse.functions.extract import dump_date
 from importpulse.operators import extract as E
 from importpulse.operators import merge as M
 from importpulse.operators import rollups as R
@@ -62,7 +63,9 @@ def seed_warehouse(
 ) -> None:
     """Start a warehouse from stored usage of earlier days and a catalog."""
     if history is not None:
-        W.write_daily_partition(history.select(*KEY, F.col("usage_count").cast("bigint")), warehouse)
+        usage = history.select(*KEY, F.col("usage_count").cast("bigint").alias("usage_count"))
+        for table in ("loaded_usage", "commits"):
+            W.write_daily_partition(usage, warehouse, name=table)
     if catalog is not None:
         W.write_partitions(
             catalog.select(*PAIR).withColumn("batch", F.lit(W.CATALOG_SEED)),
@@ -84,14 +87,31 @@ def _observed_records(lines: DataFrame, observation: Observation) -> DataFrame:
     return E.project_import_records(E.extract_import_changes(files))
 
 
-def load_usage(spark: SparkSession, lines: DataFrame, warehouse: str, days: list[str]) -> LoadResult:
-    """Replace `days` of the stored net usage with the net usage of `lines`."""
+def load_usage(
+    spark: SparkSession, lines: DataFrame, warehouse: str, days: list[str] | None = None
+) -> LoadResult:
+    """Replace `days` of the loaded usage with the net usage of `lines`, and serve them anew.
+
+    Without `days`, those of the lines' files are replaced.
+    """
+    days = days or _dump_days(lines.select(dump_date("file_name").alias("commit_date")))
     observation = Observation("dump_lines")
-    records = _observed_records(lines, observation)
-    usage = R.daily_import_usage(records)
-    W.write_daily_partition(usage, warehouse, days)
-    stored = W.read_days(spark, warehouse, "commits", days)
-    return LoadResult(stored, _observed_counts(observation))
+    usage = R.daily_import_usage(_observed_records(lines, observation))
+    W.write_daily_partition(usage, warehouse, days, "loaded_usage")
+    metrics = _observed_counts(observation)
+    return LoadResult(serve_days(spark, warehouse, days), metrics)
+
+
+def serve_days(
+    spark: SparkSession, warehouse: str, days: list[str], received: DataFrame | None = None
+) -> DataFrame:
+    """Rebuild `days` of the served usage: loaded usage plus late batches, by default all stored ones."""
+    if received is None:
+        received = W.read_stored(spark, warehouse, "received_commits")
+    late = received.where(F.col("commit_date").isin([F.lit(d).cast("date") for d in days]))
+    loaded = W.read_days(spark, warehouse, "loaded_usage", days)
+    W.write_daily_partition(M.merge_received_usage(loaded, late), warehouse, days)
+    return W.read_days(spark, warehouse, "commits", days)
 
 
 def _observed_counts(observation: Observation) -> dict[str, int]:
@@ -173,66 +193,36 @@ def backfill_days(
     return result
 
 
-def store_received(
-    spark: SparkSession, received: DataFrame, warehouse: str, batch_id: str | None = None
-) -> list[tuple[str, str]]:
-    """Store late batches by arrival day; returns the (arrival day, batch id) pairs.
+def apply_late_batches(
+    spark: SparkSession, received: DataFrame, warehouse: str, batch_id: str | Column
+) -> list[str]:
+    """Add late batches to the served usage and store them; returns the commit days touched.
 
-    Without `batch_id` each arrival day is its own batch, named by its date.
-    Storing the same batch again replaces it, so a replay is not counted twice.
+    `batch_id` names the delivery that a row came with. A batch sent again
+    replaces its earlier delivery, also on days that it has left; batches of
+    other names all count. The days are served before the batch is stored, so a
+    run that was cut off can be repeated.
     """
-    batch = F.lit(batch_id) if batch_id else F.date_format("received_date", "yyyy-MM-dd")
-    tagged = received.withColumn("batch_id", batch)
-    parts = [
-        (r.received_date.isoformat(), r.batch_id)
-        for r in tagged.select("received_date", "batch_id").distinct().collect()
-    ]
-    W.write_partitions(tagged, warehouse, "received_commits", replace=parts)
-    return parts
-
-
-def merged_usage(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Stored net usage with every stored late batch added by key."""
-    base = W.read_stored(spark, warehouse, "commits")
-    received = W.read_stored(spark, warehouse, "received_commits")
-    return M.merge_received_usage(base, received)
+    tagged = received.withColumn("batch_id", F.lit(batch_id))
+    ids = [batch_id] if isinstance(batch_id, str) else [r.batch_id for r in tagged.select("batch_id").distinct().collect()]
+    stored = W.read_stored(spark, warehouse, "received_commits")
+    replaced = stored.where(F.col("batch_id").isin(ids)).select("received_date", "batch_id", "commit_date").distinct().collect()
+    days = sorted({r.commit_date.isoformat() for r in replaced} | set(_dump_days(received)))
+    if days:
+        others = stored.where(~F.col("batch_id").isin(ids))
+        serve_days(spark, warehouse, days, others.unionByName(tagged.select(others.columns)))
+        W.write_partitions(tagged, warehouse, "received_commits", {(r.received_date, r.batch_id) for r in replaced})
+    return days
 
 
 def merge_late_batches(
-    spark: SparkSession,
-    received: DataFrame,
-    warehouse: str,
-    merged_folder: str,
-    batch_id: str | None = None,
+    spark: SparkSession, received: DataFrame, warehouse: str, batch_id: str | Column
 ) -> DataFrame:
-    """Apply late batches by additive upsert and refresh totals of the days touched.
-
-    The stored dump usage stays as loaded; the merged table in `merged_folder`
-    is rebuilt for every commit date the batches touch (dump usage plus every
-    stored batch of that date), and its language totals with it.
-    """
-    parts = store_received(spark, received, warehouse, batch_id)
-    stored_batches = W.read_stored(spark, warehouse, "received_commits")
-    batch_ids = sorted({b for _, b in parts})
-    touched = stored_batches.where(F.col("batch_id").isin(batch_ids)).select("commit_date").distinct()
-    touched_days = [r.commit_date.isoformat() for r in touched.collect()]
-    base = W.read_stored(spark, warehouse, "commits").join(touched, "commit_date", "left_semi")
-    batches = stored_batches.join(touched, "commit_date", "left_semi")
-    merged = M.merge_received_usage(base, batches)
-    W.write_daily_partition(merged, merged_folder, touched_days)
-    totals = R.daily_language_totals(W.read_days(spark, merged_folder, "commits", touched_days))
-    W.write_partitions(
-        totals, merged_folder, "daily_language_totals", replace=[(d,) for d in touched_days]
-    )
-    return published_usage(spark, warehouse, merged_folder)
-
-
-def published_usage(spark: SparkSession, warehouse: str, merged_folder: str) -> DataFrame:
-    """Net usage as served: merged days from `merged_folder`, other days as loaded."""
-    merged = W.read_stored(spark, merged_folder, "commits")
-    base = W.read_stored(spark, warehouse, "commits")
-    untouched = base.join(merged.select("commit_date").distinct(), "commit_date", "left_anti")
-    return untouched.unionByName(merged)
+    """Apply late batches by additive upsert, then refresh summary and totals of the days touched."""
+    days = apply_late_batches(spark, received, warehouse, batch_id)
+    if days:
+        daily_rollups(spark, warehouse, days)
+    return W.read_stored(spark, warehouse, "commits")
 
 
 def rebuild_import_catalog(spark: SparkSession, warehouse: str, usage: DataFrame, staging: str) -> DataFrame:
@@ -299,6 +289,8 @@ def quarantined_per_file(spark: SparkSession, warehouse: str) -> DataFrame:
 # The day refreshed and rolled up on its own, and the dump range backfilled.
 LOAD_DAY = "2024-03-12"
 BACKFILL_START, BACKFILL_END = "2024-03-01", "2024-03-28"
+# The stored late batches bear no name; each arrival day is one delivery.
+_ARRIVAL = "date_format(received_date, 'yyyy-MM-dd')"
 
 
 def _tables(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -307,18 +299,19 @@ def _tables(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _dump_days(usage: DataFrame) -> list[str]:
     """The distinct days of a usage table (one row per day reaches the driver)."""
-    return [r.commit_date.isoformat() for r in usage.select("commit_date").distinct().collect()]
+    days = usage.where("commit_date is not null").select("commit_date").distinct()
+    return [r.commit_date.isoformat() for r in days.collect()]
 
 
 def run_refresh_day(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_workspace(spark, "refresh-day")
-    seed_warehouse(warehouse, _tables(spark, folder, "usage_history"), _tables(spark, folder, "import_catalog"))
+    seed_warehouse(warehouse, catalog=_tables(spark, folder, "import_catalog"))
     return refresh_day(spark, _tables(spark, folder, "dump_lines"), warehouse, LOAD_DAY).usage
 
 
 def run_backfill_days(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_workspace(spark, "backfill")
-    seed_warehouse(warehouse, _tables(spark, folder, "usage_history"), _tables(spark, folder, "import_catalog"))
+    seed_warehouse(warehouse, catalog=_tables(spark, folder, "import_catalog"))
     lines = _tables(spark, folder, "dump_lines")
     return backfill_days(spark, lines, warehouse, BACKFILL_START, BACKFILL_END).usage
 
@@ -333,7 +326,7 @@ def run_daily_rollups(spark: SparkSession, folder: str) -> DataFrame:
 def run_extend_import_catalog(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_workspace(spark, "catalog")
     seed_warehouse(warehouse, catalog=_tables(spark, folder, "import_catalog"))
-    load_usage(spark, _tables(spark, folder, "dump_lines"), warehouse, [])
+    load_usage(spark, _tables(spark, folder, "dump_lines"), warehouse)
     usage = W.read_stored(spark, warehouse, "commits")
     return extend_catalog(spark, usage, warehouse, _dump_days(usage)).select(*PAIR)
 
@@ -341,9 +334,17 @@ def run_extend_import_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def run_merge_late_batches(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_workspace(spark, "merge")
     seed_warehouse(warehouse, _tables(spark, folder, "usage_history"))
-    load_usage(spark, _tables(spark, folder, "dump_lines"), warehouse, [])
-    received = _tables(spark, folder, "received_usage")
-    return merge_late_batches(spark, received, warehouse, f"{warehouse}/merged")
+    load_usage(spark, _tables(spark, folder, "dump_lines"), warehouse)
+    return merge_late_batches(spark, _tables(spark, folder, "received_usage"), warehouse, F.expr(_ARRIVAL))
+
+
+def run_publish_served_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """One served usage table from stored history, all dumps and all late batches, and every day's summary from it."""
+    warehouse = new_workspace(spark, "served")
+    seed_warehouse(warehouse, _tables(spark, folder, "usage_history"))
+    load_usage(spark, _tables(spark, folder, "dump_lines"), warehouse)
+    apply_late_batches(spark, _tables(spark, folder, "received_usage"), warehouse, F.expr(_ARRIVAL))
+    return daily_rollups(spark, warehouse, _dump_days(W.read_stored(spark, warehouse, "commits")))
 
 
 def run_write_daily_partition(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,6 +396,22 @@ GROUP BY ALL
 """
 )
 
+PUBLISH_SERVED_USAGE_SQL = with_extraction(
+    f"""
+SELECT commit_date AS summary_date, language_name, import_name, usage_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY commit_date, language_name
+                               ORDER BY usage_count DESC, import_name COLLATE "C") AS rn
+  FROM s) WHERE rn <= {SUMMARY_SIZE}
+""",
+    """
+s AS (SELECT commit_date, language_name, import_name, CAST(SUM(usage_count) AS BIGINT) AS usage_count
+      FROM (SELECT * FROM u
+            UNION ALL
+            SELECT commit_date, language_name, import_name, usage_count FROM received_usage)
+      GROUP BY ALL)
+""",
+)
+
 WRITE_DAILY_PARTITION_SQL = with_extraction("SELECT * FROM u")
 
 REBUILD_IMPORT_CATALOG_SQL = with_extraction(

@@ -39,10 +39,9 @@ def run_stream_new_import_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def run_stream_received_merge(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_workspace(spark, "stream-merge")
     L.seed_warehouse(warehouse, read_table(spark, folder, "usage_history"))
-    L.load_usage(spark, read_table(spark, folder, "dump_lines"), warehouse, [])
-    merged = f"{warehouse}/merged"
-    S.stream_received_merge(S.received_stream(spark, folder), warehouse, merged, f"{warehouse}/_checkpoint")
-    return R.daily_language_totals(L.published_usage(spark, warehouse, merged))
+    L.load_usage(spark, read_table(spark, folder, "dump_lines"), warehouse)
+    S.stream_received_merge(S.received_stream(spark, folder), warehouse, f"{warehouse}/_checkpoint")
+    return R.daily_language_totals(W.read_stored(spark, warehouse, "commits"))
 
 
 INGEST_NEW_DUMPS_SQL = with_extraction("SELECT * FROM n")

@@ -2,12 +2,13 @@
 
 Layout under a warehouse folder:
 
-    commits/commit_date=D/                  net usage per (date, language, import)
+    loaded_usage/commit_date=D/             net usage of the dumps, as loaded
+    received_commits/received_date=R/batch_id=I/   late batches as they arrive
+    commits/commit_date=D/                  net usage as served: both of the above added up
     imports/batch=B/                        catalog pairs; B is the load day that
                                             added them, or "seed" for the start
     daily_import_summary/summary_date=D/    top imports per language and day
     daily_language_totals/commit_date=D/    net totals per language and day
-    received_commits/received_date=R/batch_id=I/   late batches as they arrive
     quarantine/file_name=F/                 dump lines that could not be parsed
     rejected_requests/checked_date=D/       dashboard requests that cannot be served
 
@@ -19,6 +20,7 @@ cleared rather than left with its old rows.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
@@ -49,6 +51,7 @@ QUARANTINE_TABLE = T.StructType(
 
 # Table name -> (partition columns, schema including them).
 TABLES: dict[str, tuple[list[str], T.StructType]] = {
+    "loaded_usage": (["commit_date"], NET_USAGE),
     "commits": (["commit_date"], NET_USAGE),
     "imports": (["batch"], CATALOG_TABLE),
     "daily_import_summary": (["summary_date"], IMPORT_SUMMARY),
@@ -59,7 +62,8 @@ TABLES: dict[str, tuple[list[str], T.StructType]] = {
 
 # Tables of the streaming loads.
 FILE_USAGE = "file_usage"  # net usage per day and source file
-ALERTS = "import_alerts"  # pairs missing from the catalog, per micro-batch
+ALERTS = "import_alerts"  # one row per pair missing from the catalog, by the micro-batch that met it first
+EARLIER_DAYS = "import_alert_days"  # earlier first days that later files brought for alerted pairs
 STREAM_TOTALS = "stream_language_totals"  # current language totals of a stream
 TABLES[FILE_USAGE] = (
     ["commit_date", "source_file"],
@@ -84,6 +88,7 @@ TABLES[ALERTS] = (
         ]
     ),
 )
+TABLES[EARLIER_DAYS] = TABLES[ALERTS]
 TABLES[STREAM_TOTALS] = ([], LANGUAGE_TOTALS)
 
 # Dashboard requests that cannot be served, by the day they were validated.
@@ -116,6 +121,14 @@ def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
         raise
 
 
+# Characters that Spark writes as %XX in the folder name of a partition.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def partition_folder(column: str, value: str) -> str:
+    return f"{column}=" + _ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", value)
+
+
 def _partition_value(value: object) -> str:
     if isinstance(value, dt.date):
         return value.isoformat()
@@ -152,9 +165,12 @@ def write_partitions(
         for values in replace:
             if values in present:
                 continue
-            sub = "/".join(f"{c}={v}" for c, v in zip(parts, values, strict=True))
+            sub = "/".join(partition_folder(c, v) for c, v in zip(parts, values, strict=True))
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{sub}")
         out = kept
+    # Each partition goes to few tasks, so it gets few files; the further columns split a large one.
+    others = [f.name for f in schema.fields if f.name not in parts]
+    out = out.repartitionByRange(*parts, *(sort_by or others[:2]))
     if sort_by:
         out = out.sortWithinPartitions(*parts, *sort_by)
     (

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from importpulse.functions import extract as X
 from importpulse.operators import extract as E
 from importpulse.operators import merge as M
-from importpulse.operators import rollups as R
 from importpulse.plans import loads as L
 from importpulse.sources import warehouse as W
 from importpulse.sources.tables import DUMP_LINES, KEY, PAIR, RECEIVED_USAGE
@@ -105,8 +104,8 @@ def ingest_new_dumps(spark: SparkSession, lines: DataFrame, warehouse: str, chec
         W.write_partitions(usage, warehouse, FILE_USAGE, replace=parts)
         days = sorted({d.isoformat() for d, _ in parts})
         day_usage = M.sum_by_key(W.read_days(spark, warehouse, FILE_USAGE, days))
-        W.write_daily_partition(day_usage, warehouse, days)
-        L.extend_catalog(spark, W.read_days(spark, warehouse, "commits", days), warehouse, days)
+        W.write_daily_partition(day_usage, warehouse, days, "loaded_usage")
+        L.extend_catalog(spark, L.serve_days(spark, warehouse, days), warehouse, days)
         L.daily_rollups(spark, warehouse, days)
 
     _run(lines.writeStream.foreachBatch(load_batch), checkpoint)
@@ -132,25 +131,25 @@ def stream_language_totals(lines: DataFrame, warehouse: str, checkpoint: str) ->
 def stream_new_import_alerts(lines: DataFrame, warehouse: str, checkpoint: str) -> None:
     """Alert once for each pair that the catalog lacks, when it first arrives.
 
-    A streaming aggregation keeps each pair's earliest dump day. Each
-    micro-batch gets the pairs that are new or moved to an earlier day, keeps
-    those not in the catalog as it stood before any alert, stores them under
-    the micro-batch id and appends the pairs alerted for the first time to the
-    catalog. Replaying a micro-batch replaces its own partitions.
+    A streaming aggregation keeps each pair's earliest dump day. Of the pairs a
+    micro-batch brings, those not in the catalog as it stood before any alert
+    are stored once, under the micro-batch that met them first, and appended to
+    the catalog. If a later file is of an earlier day, that day is stored apart.
+    Replaying a micro-batch replaces its own partitions.
     """
     first_days = _records(lines).groupBy(*PAIR).agg(F.min("commit_date").alias("first_date"))
 
     def alert(batch: DataFrame, epoch: int) -> None:
         catalog = W.read_stored(spark_of(batch), warehouse, "imports")
         base = catalog.where(~F.col("batch").startswith("alert-"))
-        earlier = W.read_stored(spark_of(batch), warehouse, ALERTS).where(F.col("epoch") < epoch)
         missing = batch.join(base.select(*PAIR), PAIR, "left_anti")
-        W.write_partitions(
-            missing.withColumn("epoch", F.lit(epoch).cast("long")), warehouse, ALERTS, replace=[(epoch,)]
-        )
+        known = _alert_days(spark_of(batch), warehouse).where(F.col("epoch") < epoch)
+        known = known.groupBy(*PAIR).agg(F.min("first_date").alias("known_date"))
+        found = missing.join(known, PAIR, "left").withColumn("epoch", F.lit(epoch).cast("long"))
+        W.write_partitions(found.where("first_date < known_date"), warehouse, W.EARLIER_DAYS, replace=[(epoch,)])
+        W.write_partitions(found.where("known_date is null"), warehouse, ALERTS, replace=[(epoch,)])
         first_time = (
             W.read_partitions(spark_of(batch), warehouse, ALERTS, "epoch", [epoch])
-            .join(earlier.select(*PAIR), PAIR, "left_anti")
             .select(*PAIR)
             .withColumn("batch", F.lit(f"alert-{epoch}"))
         )
@@ -159,36 +158,31 @@ def stream_new_import_alerts(lines: DataFrame, warehouse: str, checkpoint: str)
     _run(first_days.writeStream.outputMode("update").foreachBatch(alert), checkpoint)
 
 
+def _alert_days(spark: SparkSession, warehouse: str) -> DataFrame:
+    return W.read_stored(spark, warehouse, ALERTS).unionByName(W.read_stored(spark, warehouse, W.EARLIER_DAYS))
+
+
 def import_alerts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every alerted pair with the earliest dump day it was seen on."""
     return (
-        W.read_stored(spark, warehouse, ALERTS)
+        _alert_days(spark, warehouse)
         .groupBy(*PAIR)
         .agg(F.min("first_date").alias("first_date"))
     )
 
 
-def stream_received_merge(
-    received: DataFrame, warehouse: str, merged_folder: str, checkpoint: str
-) -> None:
-    """Merge each arriving late batch into stored net usage; refresh totals.
+def stream_received_merge(received: DataFrame, warehouse: str, checkpoint: str) -> None:
+    """Merge each arriving late batch into the served usage; refresh summary and totals.
 
-    Each micro-batch is stored as its own batch (named by the micro-batch id)
-    and the commit dates it touches are rebuilt, as in merge_late_batches.
+    A batch is named by its source file, so a file that is read again, in
+    whatever micro-batch, replaces its earlier delivery.
     """
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(*[f.name for f in RECEIVED_USAGE.fields])
-        L.merge_late_batches(spark_of(batch), rows, warehouse, merged_folder, batch_id=f"stream-{epoch}")
+        L.merge_late_batches(spark_of(batch), batch, warehouse, F.col("source_file"))
 
     _run(received.writeStream.foreachBatch(merge), checkpoint)
 
 
-def published_totals(spark: SparkSession, warehouse: str, merged_folder: str) -> DataFrame:
-    """Language totals of the net usage as served after merges."""
-    return R.daily_language_totals(L.published_usage(spark, warehouse, merged_folder))
-
-
 def spark_of(df: DataFrame) -> SparkSession:
     return df.sparkSession
-

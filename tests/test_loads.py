@@ -103,19 +103,57 @@ def test_catalog_extension_appends_once(spark, scratch):
     assert W.read_stored(spark, scratch, "imports").count() == before
 
 
-def test_replayed_late_batch_counts_once(spark, scratch):
-    d1 = dt.date(2024, 3, 1)
-    L.seed_warehouse(scratch, spark.createDataFrame([(d1, "Python", "a", 5)], NET_USAGE))
-    received = spark.createDataFrame(
-        [(dt.date(2024, 3, 3), d1, "Python", "a", 2), (dt.date(2024, 3, 3), d1, "Python", "b", 1)],
+def late(spark, *rows):
+    """Made-up late usage of Python imports: (arrival day, commit day, import, count), days of March 2024."""
+    return spark.createDataFrame(
+        [(dt.date(2024, 3, r), dt.date(2024, 3, c), "Python", name, n) for r, c, name, n in rows],
         "received_date date, commit_date date, language_name string, import_name string, usage_count int",
     )
-    merged = os.path.join(scratch, "merged")
-    L.merge_late_batches(spark, received, scratch, merged, batch_id="b1")
-    result = L.merge_late_batches(spark, received, scratch, merged, batch_id="b1")
-    assert sorted((r.import_name, r.usage_count) for r in result.collect()) == [("a", 7), ("b", 1)]
-    totals = W.read_stored(spark, merged, "daily_language_totals").collect()
-    assert [(t.language_name, t.total_daily_usage) for t in totals] == [("Python", 8)]
+
+
+def served(spark, warehouse):
+    return {(r.commit_date.day, r.import_name): r.usage_count for r in W.read_stored(spark, warehouse, "commits").collect()}
+
+
+def test_late_batches_count_once_each(spark, scratch):
+    L.seed_warehouse(scratch, spark.createDataFrame([(dt.date(2024, 3, 1), "Python", "a", 5)], NET_USAGE))
+    for _ in range(2):
+        L.merge_late_batches(spark, late(spark, (3, 1, "a", 2), (3, 1, "b", 1)), scratch, "day 3: first")
+    assert served(spark, scratch) == {(1, "a"): 7, (1, "b"): 1}
+    L.merge_late_batches(spark, late(spark, (3, 1, "a", 10)), scratch, "day 3: second")
+    assert served(spark, scratch) == {(1, "a"): 17, (1, "b"): 1}
+    # The first batch is corrected: its rows arrive on another day and belong to another day.
+    L.merge_late_batches(spark, late(spark, (4, 2, "a", 2)), scratch, "day 3: first")
+    assert served(spark, scratch) == {(1, "a"): 15, (2, "a"): 2}
+    totals = W.read_stored(spark, scratch, "daily_language_totals").collect()
+    assert {(t.commit_date.day, t.total_daily_usage) for t in totals} == {(1, 15), (2, 2)}
+
+
+def test_reloaded_day_keeps_late_usage(spark, scratch):
+    lines = small_dump(spark)
+    L.refresh_day(spark, lines, scratch, "2024-03-02")
+    L.merge_late_batches(spark, late(spark, (3, 2, "numpy", 10)), scratch, "b")
+    L.refresh_day(spark, lines.union(lines), scratch, "2024-03-02")
+    assert served(spark, scratch) == {(2, "numpy"): 12, (2, "pandas"): 2}
+
+
+def test_late_files_read_again_count_once(spark, scratch):
+    landing, wh = os.path.join(scratch, "landing"), os.path.join(scratch, "wh")
+    for n in (1, 10, 100):
+        late(spark, (3, 1, "a", n)).coalesce(1).write.parquet(os.path.join(scratch, f"staged-{n}"))
+        (name,) = [f for f in os.listdir(os.path.join(scratch, f"staged-{n}")) if f.startswith("part-")]
+        os.makedirs(landing, exist_ok=True)
+        os.rename(os.path.join(scratch, f"staged-{n}", name), os.path.join(landing, f"received_usage-{n}.parquet"))
+    for files in (1, 2):
+        S.stream_received_merge(S.received_stream(spark, landing, files), wh, os.path.join(scratch, f"ck-{files}"))
+        assert served(spark, wh) == {(1, "a"): 111}
+
+
+def test_days_get_few_files(spark, scratch):
+    usage = spark.range(20_000).selectExpr("date_add(date'2024-03-01', cast(id % 20 as int)) commit_date", "'Python' language_name", "cast(id as string) import_name", "id usage_count")
+    W.write_daily_partition(usage.repartition(16), scratch)
+    files = W.read_stored(spark, scratch, "commits").inputFiles()
+    assert len(files) <= 20 + int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_quarantine_keeps_every_bad_line(spark, scratch):
@@ -168,12 +206,26 @@ def test_stream_totals_and_alerts_survive_restart(spark, scratch):
     S.stream_new_import_alerts(S.dump_text_stream(spark, landing), wh, os.path.join(scratch, "ck2"))
     totals = {(r.commit_date.isoformat(), r.total_daily_usage) for r in W.read_stored(spark, wh, W.STREAM_TOTALS).collect()}
     assert totals == {("2024-03-01", 1), ("2024-03-02", 2), ("2024-03-03", 1)}
+    stored = W.read_stored(spark, wh, W.ALERTS).collect()
+    assert sorted(r.import_name for r in stored) == ["numpy", "pandas", "sys"]
     alerts = {(r.import_name, r.first_date.isoformat()) for r in S.import_alerts(spark, wh).collect()}
     assert alerts == {("sys", "2024-03-01"), ("numpy", "2024-03-02"), ("pandas", "2024-03-02")}
     appended = W.read_stored(spark, wh, "imports").where(F.col("batch").startswith("alert-"))
     assert sorted(r.import_name for r in appended.collect()) == ["numpy", "pandas", "sys"]
 
 
+def test_pair_in_three_files_is_alerted_once_with_its_first_day(spark, scratch):
+    landing, wh, ck = (os.path.join(scratch, n) for n in ("landing", "wh", "ck"))
+    os.makedirs(landing)
+    days = ["2024-03-03", "2024-03-02", "2024-03-01"]
+    for run in (days[:2], days[2:]):
+        for day in run:
+            write_text_dumps(spark, dump(spark, [wrap({"files": [{"filename": "a.py", "patch": "+import os"}]})], day), landing, [day])
+        S.stream_new_import_alerts(S.dump_text_stream(spark, landing), wh, ck)
+    assert W.read_stored(spark, wh, W.ALERTS).count() == 1
+    assert [(r.import_name, r.first_date.day) for r in S.import_alerts(spark, wh).collect()] == [("os", 1)]
+
+
 def test_registered_refresh_day_on_tables(spark):
     folder = data_dir("sf0.001")
     got = L.run_refresh_day(spark, folder)

@@ -27,7 +27,7 @@ JOBS = {
         "validate_trend_requests", "requested_imports_popularity", "serve_trend_requests",
     ],
     "loads": [
-        "refresh_day", "backfill_days", "daily_rollups", "extend_import_catalog", "merge_late_batches",
+        "refresh_day", "backfill_days", "daily_rollups", "extend_import_catalog", "merge_late_batches", "publish_served_usage",
         "write_daily_partition", "rebuild_import_catalog",
     ],
     "streams": [
