@@ -7,10 +7,10 @@ with equal sets are one class from the start, so copies cost nothing later.
 
 Buckets are not expanded into all pairs. Every member is compared with its
 bucket's most central member, the one that shares most buckets with others;
-buckets of up to ALL_PAIRS members are compared in full. Members of larger
-buckets that are linked with nothing so far are then compared with DRAWN members
-that each bucket draws by hash, so they meet new partners in every bucket. Links
-are confirmed on the full sets.
+buckets of up to ALL_PAIRS members are compared in full. That links most large
+buckets into one group. What stands apart from a bucket's largest group is then
+compared with all other members, whole sets in blocks of bounded size, which
+gives only one link for each two groups.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from importpulse.llm.common import components, mix, read, shingle_hashes, small,
 # a million; at 0.8 once in ten thousand.
 BANDS, VALUES = 24, 5
 ALL_PAIRS = 12
-DRAWN = 12
+BLOCK = 1 << 19  # shingles of a bucket that a task compares at once
 _FACTORS = mix(np.arange(1, BANDS * VALUES // 2 + 1, dtype=np.uint64)) | np.uint64(1)
 _PLACES = np.random.default_rng(7).permutation(BANDS * VALUES).reshape(BANDS, VALUES)
 _STEP = 8192
@@ -92,16 +92,6 @@ def _candidates(entries: DataFrame) -> DataFrame:
     return _distinct_pairs(to_centre.unionByName(among_few))
 
 
-def _late_candidates(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs of the members of large buckets that are linked with nothing yet and DRAWN members of each of their buckets."""
-    large = entries.where(F.col("members") > ALL_PAIRS)
-    linked = links.select("a").union(links.select("b")).distinct().select(F.col("a").alias("digest"))
-    loose = large.join(linked, "digest", "left_anti").select("key", F.col("digest").alias("a"), F.col("n_shingles").alias("n_a"))
-    draws = [F.max(F.struct(F.xxhash64(F.lit(i), "key", "digest"), "digest", "n_shingles")).alias(f"d{i}") for i in range(DRAWN)]
-    drawn = large.groupBy("key").agg(*draws).select("key", F.explode(F.array_distinct(F.array(*(F.struct(f"d{i}.digest", f"d{i}.n_shingles") for i in range(DRAWN))))).alias("d"))
-    return _distinct_pairs(loose.join(drawn.select("key", F.col("d.digest").alias("b"), F.col("d.n_shingles").alias("n_b")), "key").where("a <> b"))
-
-
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("n_a", "n_b").alias("fewer"), F.greatest("n_a", "n_b").alias("more")).distinct()
 
@@ -116,6 +106,59 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return compared.where(F.col("common") * 100 >= (F.col("fewer") + F.col("more") - F.col("common")) * percent).select("a", "b")
 
 
+def _links_between_groups(entries: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between `groups` (node, root) that still stand apart in a large bucket.
+
+    Members outside the largest group of a bucket are its probes. Probes and
+    members are dealt into blocks, and each block of probes meets each of members.
+    """
+    large = entries.where(F.col("members") > ALL_PAIRS).join(groups, entries.doc_id == groups.node, "left")
+    large = large.select("key", "digest", "n_shingles", F.coalesce("root", "doc_id").alias("root"))
+    sizes = large.groupBy("key", "root").agg(F.struct(F.count("*"), "root", F.sum("n_shingles").alias("size")).alias("group"))
+    split = sizes.groupBy("key").agg(F.max("group").alias("main"), F.sum("group.size").alias("size")).where("size > main.size")
+    split = split.select("key", F.col("main.root").alias("main"), F.ceil((F.col("size") - F.col("main.size")) / BLOCK).alias("probe_blocks"), F.ceil(F.col("size") / BLOCK).alias("blocks"))
+
+    def dealt(rows: DataFrame, probe: bool, own: str, other: str) -> DataFrame:
+        mine, met = ("i", "j") if probe else ("j", "i")
+        place = F.pmod(F.xxhash64("digest"), F.col(own)).alias(mine)
+        return rows.select("key", "digest", "root", F.lit(probe).alias("probe"), place, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(met))
+
+    members = stored(large.join(split, "key"), "split-buckets")
+    probes = dealt(members.where("root <> main"), True, "probe_blocks", "blocks")
+    rows = probes.unionByName(dealt(members, False, "blocks", "probe_blocks"))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(sorted(_alike(block[block.probe], block[~block.probe], percent)), columns=["a", "b"])
+
+    id_type = entries.schema["doc_id"].dataType.simpleString()
+    return rows.join(sets, "digest").drop("digest").groupBy("key", "i", "j").applyInPandas(compare, f"a {id_type}, b {id_type}").distinct()
+
+
+def _alike(probes: pd.DataFrame, members: pd.DataFrame, percent: int) -> set[tuple[int, int]]:
+    """Pairs of different roots with a probe and a member that are at least `percent` per cent alike."""
+    if probes.empty or members.empty:
+        return set()
+    sizes = members.shingles.map(len).to_numpy()
+    order = np.argsort(sizes, kind="stable")
+    sizes, roots = sizes[order], members.root.to_numpy()[order]
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    known, codes = np.unique(np.concatenate(members.shingles.to_numpy()[order]), return_inverse=True)
+    held, found = np.zeros(len(known), bool), set()
+    for root, shingles in zip(probes.root, probes.shingles, strict=True):
+        n = len(shingles)
+        low, high = np.searchsorted(sizes * 100, n * percent), np.searchsorted(sizes * percent, n * 100, "right")
+        if low == high:
+            continue
+        at = np.searchsorted(known, shingles)
+        at = at[known[np.minimum(at, len(known) - 1)] == shingles]
+        held[at] = True
+        common = np.add.reduceat(held[codes[starts[low] : starts[high]]], starts[low:high] - starts[low], dtype=np.int64)
+        held[at] = False
+        near = common * 100 >= (n + sizes[low:high] - common) * percent
+        found.update((min(root, other), max(root, other)) for other in np.unique(roots[low:high][near]) if other != root)
+    return found
+
+
 def _with_members(entries: DataFrame) -> DataFrame:
     """`entries` of the buckets that hold more than one set, with the number of members."""
     shared = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
@@ -144,11 +187,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = stored(sets.dropDuplicates(["digest"]), "sets")
     links = stored(_links(_candidates(entries), sets, percent), "links")
 
-    late = _links(_late_candidates(entries, links), sets, percent)
-
     ids = classes.select("digest", "first_id")
-    edges = links.union(late).join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-    roots = components(edges.where("a <> b"))
+    edges = links.join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    groups = components(edges.where("a <> b"))
+    joined = components(_links_between_groups(entries, groups, sets, percent)).toDF("root", "joined")
+    alone = joined.join(groups, joined.root == groups.node, "left_anti")
+    roots = groups.join(small(joined), "root", "left").select("node", F.coalesce("joined", "root").alias("root")).union(alone)
     of_class = ids.join(roots, ids.first_id == roots.node, "left").select("digest", F.coalesce("root", "first_id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (

@@ -52,6 +52,24 @@ def test_near_duplicates(docs, none):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 7, 8, 9]
 
 
+def test_near_duplicates_in_large_buckets_equal_brute_force(spark, monkeypatch):
+    """Edits at both ends of one text give many groups that share buckets; small blocks make them meet piecewise."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 1000)
+    base, draw = words(11, 120), random.Random(12)
+    texts = []
+    for i in range(150):
+        head, tail = draw.randint(0, 16), draw.randint(0, 16)
+        texts.append([*words(100 + i, head), *base[head : 120 - tail], *words(500 + i, tail)])
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    near = [[b for b in range(150) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])] for a in range(150)]
+    root = list(range(150))
+    for _ in texts:
+        root = [min(root[b] for b in near[a]) for a in range(150)]
+    assert len(set(root)) > 1
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows).collect()} == dict(enumerate(root))
+
+
 def test_passages_are_cut_from_the_later_document(docs, none):
     found = passage_dedup.repeated_passages(docs.where("doc_id > 6")).collect()
     assert [(r.doc_id, r.first_doc_id, r.from_word, r.n_words) for r in found] == [(8, 7, 0, 70)]
