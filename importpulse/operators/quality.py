@@ -103,7 +103,9 @@ def dump_quality_report(dump_lines: DataFrame) -> DataFrame:
 
 def dropped_lines_per_file(dump_lines: DataFrame) -> DataFrame:
     """Per dump file, how many lines did not parse (the load drops them)."""
-    return dump_quality_report(dump_lines).select("file_name", "commit_date", "lines", "dropped_lines")
+    dropped = X.parse_document(X.repair_mongo_json("value")).isNull()
+    counted = dump_lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), F.count_if(dropped).alias("dropped_lines"))
+    return counted.select("file_name", X.dump_date("file_name").alias("commit_date"), "lines", "dropped_lines")
 
 
 def duplicate_line_report(dump_lines: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from importpulse.functions.languages import EXTENSIONS
 from importpulse.operators import extract as E
+from importpulse.operators import quality as Q
 from importpulse.plans.inputs import dump_lines
+from importpulse.session import new_workspace
 
 
 def run_scan_commit_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +27,8 @@ def run_repair_mongo_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_parse_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed documents; how many lines of each dump file were dropped is stored as `dropped-lines-*`."""
+    Q.dropped_lines_per_file(dump_lines(spark, folder)).write.parquet(new_workspace(spark, "dropped-lines"))
     lines = E.repair_mongo_json(E.scan_commit_dump(dump_lines(spark, folder)))
     return E.files_kind(E.parse_commits(lines)).select("line_id", "commit_date", "files_kind")
 

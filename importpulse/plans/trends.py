@@ -8,6 +8,8 @@ imports adopted together.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from importpulse.operators import analytics as A
 from importpulse.functions import extract as X
 from importpulse.operators import extract as E
 from importpulse.plans.extraction import with_extraction
-from importpulse.plans.inputs import dump_lines, dump_net_usage, import_records, stored_usage
+from importpulse.plans.inputs import dump_lines, dump_net_usage, import_records, mined_once, stored_usage
 from importpulse.session import shared_dir
 
 # Weeks compared by the gainers report, and the window of the trend lines.
@@ -23,6 +25,10 @@ PREV_WEEK_START, THIS_WEEK_START = "2024-03-11", "2024-03-18"
 SLOPE_START, SLOPE_DAYS, SLOPE_MIN_DAYS = "2024-02-16", 42, 14
 
 
+def days_after(day: str, n: int) -> str:
+    return (dt.date.fromisoformat(day) + dt.timedelta(days=n)).isoformat()
+
+
 def run_import_lifetime_stats(spark: SparkSession, folder: str) -> DataFrame:
     return A.import_lifetime_stats(stored_usage(spark, folder))
 
@@ -36,7 +42,8 @@ def run_moving_week_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_week_over_week_gainers(spark: SparkSession, folder: str) -> DataFrame:
-    return A.week_over_week_gainers(stored_usage(spark, folder), PREV_WEEK_START, THIS_WEEK_START)
+    usage = stored_usage(spark, folder, PREV_WEEK_START, days_after(THIS_WEEK_START, 6))
+    return A.week_over_week_gainers(usage, PREV_WEEK_START, THIS_WEEK_START)
 
 
 def run_approx_distinct_imports(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,16 +59,17 @@ def run_approx_usage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_import_usage_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
-    return A.import_usage_trend_slope(stored_usage(spark, folder), SLOPE_START, SLOPE_DAYS, SLOPE_MIN_DAYS)
+    usage = stored_usage(spark, folder, SLOPE_START, days_after(SLOPE_START, SLOPE_DAYS - 1))
+    return A.import_usage_trend_slope(usage, SLOPE_START, SLOPE_DAYS, SLOPE_MIN_DAYS)
 
 
 def last_stored_day(usage: DataFrame) -> str:
-    """The latest day with stored usage (one value reaches the driver)."""
-    return usage.agg(F.max("commit_date")).first()[0].isoformat()
+    """The latest day with stored usage (one value reaches the driver); today if there is none."""
+    return usage.agg(F.coalesce(F.max("commit_date"), F.current_date())).first()[0].isoformat()
 
 
 def run_forecast_import_usage(spark: SparkSession, folder: str) -> DataFrame:
-    usage = stored_usage(spark, folder)
+    usage = mined_once(stored_usage(spark, folder))
     return A.forecast_import_usage(usage, last_stored_day(usage))
 
 

@@ -2,8 +2,8 @@
 serving queries.
 
 "Stored usage" is the net usage of earlier days (usage_history) plus the net
-usage extracted from the dump days; their days do not overlap. Every job reads
-whole tables. The *_SQL constants are DuckDB oracles over views named after
+usage extracted from the dump days; their days do not overlap. Reports on
+a day or a range read only its files. The *_SQL constants are DuckDB oracles over views named after
 the tables.
 """
 
@@ -16,7 +16,7 @@ from importpulse.operators import merge as M
 from importpulse.operators import reports as P
 from importpulse.operators import rollups as R
 from importpulse.plans.extraction import with_extraction
-from importpulse.plans.inputs import dump_net_usage, import_records, stored_usage
+from importpulse.plans.inputs import dump_net_usage, import_records, mined_once, stored_usage
 from importpulse.sources.tables import KEY, PAIR, read_table
 
 # Parameters of the standing reports: the day the dashboard shows, the arrival
@@ -44,7 +44,7 @@ def run_received_language_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_new_imports(spark: SparkSession, folder: str) -> DataFrame:
-    day = dump_net_usage(spark, folder).where(F.col("commit_date") == F.lit(REPORT_DAY).cast("date"))
+    day = dump_net_usage(spark, folder, REPORT_DAY, REPORT_DAY)
     return R.new_imports(day, read_table(spark, folder, "import_catalog"))
 
 
@@ -79,13 +79,13 @@ def most_used_imports(usage: DataFrame, language: str, k: int) -> list[str]:
 
 
 def run_filter_usage(spark: SparkSession, folder: str) -> DataFrame:
-    usage = stored_usage(spark, folder)
+    usage = mined_once(stored_usage(spark, folder).where(F.col("language_name") == TREND_LANGUAGE))
     names = most_used_imports(usage, TREND_LANGUAGE, 3)
     return P.filter_usage(usage, TREND_LANGUAGE, names, TREND_START, TREND_END)
 
 
 def run_import_trend(spark: SparkSession, folder: str) -> DataFrame:
-    usage = stored_usage(spark, folder)
+    usage = mined_once(stored_usage(spark, folder).where(F.col("language_name") == TREND_LANGUAGE))
     names = most_used_imports(usage, TREND_LANGUAGE, 3)
     return P.import_trend(usage, TREND_LANGUAGE, names, TREND_START, TREND_END)
 
@@ -100,15 +100,15 @@ def run_language_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_top_imports(spark: SparkSession, folder: str) -> DataFrame:
-    return P.top_imports(stored_usage(spark, folder), TOP_LANGUAGE, REPORT_DAY, 10)
+    return P.top_imports(stored_usage(spark, folder, REPORT_DAY, REPORT_DAY), TOP_LANGUAGE, REPORT_DAY, 10)
 
 
 def run_list_imports(spark: SparkSession, folder: str) -> DataFrame:
-    return P.list_imports(stored_usage(spark, folder), LIST_LANGUAGE, REPORT_DAY, 5000)
+    return P.list_imports(stored_usage(spark, folder, REPORT_DAY, REPORT_DAY), LIST_LANGUAGE, REPORT_DAY, 5000)
 
 
 def run_dashboard_day_view(spark: SparkSession, folder: str) -> DataFrame:
-    day = dump_net_usage(spark, folder).where(F.col("commit_date") == F.lit(REPORT_DAY).cast("date"))
+    day = dump_net_usage(spark, folder, REPORT_DAY, REPORT_DAY)
     return P.dashboard_day_view(day, 10)
 
 
@@ -173,7 +173,7 @@ def run_received_vs_stored_totals(spark: SparkSession, folder: str) -> DataFrame
 def run_daily_rank_changes(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """Ranks 1..n of every dump day, with the rank of the previous calendar day."""
     history = read_table(spark, folder, "usage_history").select(*KEY, "usage_count")
-    dump = dump_net_usage(spark, folder)
+    dump = mined_once(dump_net_usage(spark, folder))
     usage = R.stored_usage(history, dump)
     dump_days = dump.select("commit_date").distinct()
     previous_days = dump_days.select(F.date_sub("commit_date", 1).alias("commit_date"))

@@ -3,9 +3,11 @@
 import datetime as dt
 import re
 
+import pytest
 from conftest import data_dir
 from importpulse.operators import reports as P
 from importpulse.plans import extraction as X
+from importpulse.plans import trends as T
 from importpulse.plans import usage as U
 from importpulse.sources import warehouse as W
 from importpulse.sources.tables import NET_USAGE
@@ -43,3 +45,16 @@ def test_serving_filters_reach_partitions(spark, scratch):
     pushed = re.search(r"PushedFilters: \[([^\]]*)", text).group(1)
     assert "commit_date" in partition_filters and ">= 2024-03-01" in partition_filters
     assert "EqualTo(language_name,Python)" in pushed
+
+
+@pytest.mark.parametrize(
+    "job",
+    [U.run_top_imports, U.run_list_imports, U.run_new_imports, U.run_dashboard_day_view, T.run_week_over_week_gainers, T.run_import_usage_trend_slope],
+)
+def test_range_reports_read_only_their_dump_files(spark, job):
+    text = plan(job(spark, data_dir("sf0.01")))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(file_name,commits_", text)
+
+
+def test_rank_changes_mine_the_dump_once(spark):
+    assert "dump_lines" not in plan(U.run_daily_rank_changes(spark, data_dir("sf0.01")))

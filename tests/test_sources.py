@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 from conftest import data_dir
 from importpulse.operators import extract as E
@@ -10,6 +11,7 @@ from importpulse.operators import requests as Rq
 from importpulse.plans import checks as C
 from importpulse.plans import extraction as X
 from importpulse.plans import loads as L
+from importpulse.session import shared_dir
 from importpulse.sources import warehouse as W
 from importpulse.sources.tables import TREND_REQUESTS, read_dump_text
 
@@ -86,3 +88,12 @@ def test_request_begins_a_week_before_its_own_end(spark):
     usage = spark.createDataFrame([(dt.date(2024, 3, d), "Python", "os", 5) for d in (3, 4, 11, 12)], "commit_date date, language_name string, import_name string, usage_count long")
     got = {(r.request_id, r.commit_date.day, r.import_name, r.usage_count) for r in Rq.serve_trend_requests(requests, usage).collect()}
     assert got == {(1, 4, "os", 5), (1, 11, "os", 5)} | {(2, d, i, n) for d in (3, 4, 11, 12) for i, n in (("os", 5), ("re", 0))}
+
+
+def test_parse_job_stores_dropped_lines_of_each_file(spark):
+    folder = data_dir("odd")
+    before = set(Path(shared_dir(spark).removeprefix("file:")).glob("dropped-lines-*"))
+    X.run_parse_commits(spark, folder)
+    (stored,) = set(Path(shared_dir(spark).removeprefix("file:")).glob("dropped-lines-*")) - before
+    report = C.run_dump_quality_report(spark, folder).select("file_name", "commit_date", "lines", "dropped_lines")
+    assert set(spark.read.parquet(str(stored)).collect()) == set(report.collect())
