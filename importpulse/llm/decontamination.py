@@ -1,10 +1,11 @@
 """Benchmark passages in documents, found by spaced seeds.
 
-A seed is the hash of a few words at fixed places of a span; words at its other
-places may differ, so a passage is found although words were replaced. The
-benchmark is indexed at every word. Documents are looked up at every STRIDE-th
-word only, which still meets each seed of any passage of SPAN + STRIDE - 1
-words. Around a hit, the words of both texts are compared at that alignment.
+A seed is the hash of four words at fixed distances; the words between them may
+differ, so a passage is found although words were replaced. Both the benchmark
+and the documents are read at every word. SHAPES are chosen so that any stretch
+of nine or more words of which ALIKE are the same holds at least one seed,
+wherever the replaced words stand. Around a hit, the words of both texts are
+compared at that alignment.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from importpulse.llm.common import read, small, stored
 
-MASKS = ("110100111", "101101011")  # 1: the word counts; 0: it may differ
-SPAN = len(MASKS[0])
-STRIDE = 4
+# 1: the word counts; 0: it may differ.
+SHAPES = ("1111", "11101", "111001", "1110001", "11100001", "11011", "110101", "1101001", "110011", "10111", "101101", "1011001", "101011", "100111", "1000111")
+SHORTEST = 9  # words of the shortest item that is sought
+STRETCH = 13  # words of the shortest part that gives a longer item away
 ALIKE = 0.6
 
 
@@ -26,41 +28,65 @@ def words(text: str | Column) -> Column:
     return F.array_remove(F.split(text, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def _seeds(tokens: str, stride: int) -> Column:
-    """(start, seed) of every mask at every `stride`-th word of the array column `tokens`."""
-    starts = F.when(F.size(tokens) >= SPAN, F.sequence(F.lit(0), F.size(tokens) - SPAN, F.lit(stride)))
-    masks = [[i for i, c in enumerate(mask) if c == "1"] for mask in MASKS]
+def _hashed(text: str) -> Column:
+    """Hashes of the words of the column `text`."""
+    return F.transform(words(text), lambda word: F.xxhash64(word))
 
-    def at(start: Column) -> Column:
-        return F.array(*(F.struct(start.alias("start"), F.xxhash64(F.lit(m), *(F.get(tokens, start + i) for i in places)).alias("seed")) for m, places in enumerate(masks)))
 
-    return F.flatten(F.transform(starts, at))
+def _seeds(texts: DataFrame, key: str) -> DataFrame:
+    """(key, start, seed) of every shape at every word of the array column `words`."""
+    places = [[i for i, c in enumerate(shape) if c == "1"] for shape in SHAPES]
+    shapes = F.array(*(F.struct(*(F.lit(i).alias(name) for name, i in zip("abcd", at, strict=True))) for at in places))
+    starts = texts.select(key, "words", F.posexplode("words").alias("start", "word")).select(key, "words", "start", F.explode(shapes).alias("at"))
+    held = [F.get("words", F.col("start") + F.col(f"at.{name}")) for name in "abcd"]
+    return starts.where(F.col("start") + F.col("at.d") < F.size("words")).select(key, "start", F.xxhash64("at.b", "at.c", "at.d", *held).alias("seed"))
+
+
+def _overlap(same: Column, size: Column, alike: float) -> Column:
+    """(n_matched, share) of the whole item if enough of it is the same, else of its longest part that is; null without one.
+
+    `same` are the places of an item's `size` words that the document holds. A
+    part begins and ends with such a place and spans at least STRETCH words.
+    """
+
+    def part(n: Column, length: Column) -> Column:
+        return F.struct(length.alias("length"), n.alias("n_matched"), (n / length).alias("share"))
+
+    def longest_from(place: Column, i: Column) -> Column:
+        ends = F.transform(F.slice(same, i + 1, F.size(same)), lambda end, k: part(k + 1, end - place + 1))
+        return F.array_max(F.filter(ends, lambda p: (p["length"] >= STRETCH) & (p["share"] >= alike)))
+
+    whole = part(F.size(same), size)
+    return F.when(whole["share"] >= alike, whole).when(F.size(same) >= alike * STRETCH, F.array_max(F.transform(same, longest_from)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, alike: float = ALIKE) -> DataFrame:
     """(doc_id, item_id, start_word, n_matched, share) for every benchmark item found in a document.
 
-    share is the part of the item's words that the document holds at the best
-    alignment, at least `alike`; start_word is where the item begins there, and
-    negative if its beginning is cut off. Items of fewer than SPAN words and null
-    or empty texts match nothing. Documents without doc_id aren't searched.
+    An item is found if the document holds at least `alike` of its words at one
+    alignment, or of a part of at least STRETCH words; n_matched and share tell
+    how many words of the item or part are the same. start_word is where the item
+    begins at the best alignment, and negative if its beginning is cut off. Items
+    of fewer than SHORTEST words and null or empty texts match nothing. Documents
+    without doc_id aren't searched.
     """
-    items = stored(benchmark.select("item_id", words("text").alias("item")).distinct(), "items")
-    index = items.select("item_id", F.explode(_seeds("item", 1)).alias("s")).select("item_id", F.col("s.start").alias("item_start"), "s.seed")
-    tokens = docs.where("doc_id is not null").select("doc_id", words("text").alias("tokens"))
-    probes = tokens.select("doc_id", F.explode(_seeds("tokens", STRIDE)).alias("s")).select("doc_id", "s.start", "s.seed")
-    hits = stored(probes.join(small(index), "seed").select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("start_word")).distinct(), "hits")
-
-    near = tokens.join(small(hits.select("doc_id").distinct()), "doc_id", "left_semi")
-    places = F.sequence(F.lit(0), F.size("item") - 1)
-    same = F.size(F.filter(places, lambda i: F.get("tokens", i + F.col("start_word")) == F.get("item", i)))
-    checked = (
-        near.join(hits, "doc_id")
-        .join(small(items, 50_000), "item_id")
-        .select("doc_id", "item_id", "start_word", same.alias("n_matched"), (same / F.size("item")).alias("share"))
-        .where(F.col("share") >= alike)
-    )
-    best = F.max(F.struct("share", "n_matched", (-F.col("start_word")).alias("before"))).alias("best")
+    items = stored(benchmark.select("item_id", _hashed("text").alias("words")).where(F.size("words") >= SHORTEST).distinct(), "items")
+    index = _seeds(items.select(F.struct("item_id", F.size("words").alias("size")).alias("item"), "words"), "item")
+    index = index.select("item", F.col("start").alias("item_start"), "seed")
+    texts = docs.where("doc_id is not null").select("doc_id", _hashed("text").alias("words"))
+    hits = _seeds(texts, "doc_id").join(small(index), "seed").select("doc_id", "item.item_id", "item.size", (F.col("start") - F.col("item_start")).alias("start_word"))
+    hits = stored(hits.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "size", "start_word")).alias("hits")), "hits")
+
+    # Only the words beside the item go on, so a long document isn't copied for each of its hits.
+    before = F.least("hit.start_word", F.lit(0))
+    beside = F.slice("words", F.greatest("hit.start_word", F.lit(0)) + 1, F.col("hit.size") + before)
+    near = texts.join(hits, "doc_id").select("doc_id", "words", F.explode("hits").alias("hit"))
+    near = near.select("doc_id", "hit.item_id", "hit.size", "hit.start_word", before.alias("before"), beside.alias("beside"))
+    item = items.select("item_id", F.col("words").alias("item"), F.size("words").alias("size"))
+    same = F.filter(F.sequence(F.lit(0), F.col("size") - 1), lambda i: F.get("beside", i + F.col("before")) == F.get("item", i))
+    compared = near.join(small(item, 50_000), ["item_id", "size"]).select("doc_id", "item_id", "size", "start_word", same.alias("same"))
+    checked = compared.select("doc_id", "item_id", "start_word", _overlap(F.col("same"), F.col("size"), alike).alias("o")).where("o is not null")
+    best = F.max(F.struct("o.n_matched", "o.share", (-F.col("start_word")).alias("before"))).alias("best")
     return checked.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-F.col("best.before")).alias("start_word"), "best.n_matched", "best.share")
 
 

@@ -96,6 +96,19 @@ def test_leaks_tolerate_replaced_words(spark, docs, none):
     assert decontamination.find_leaks(none, benchmark).count() == 0
 
 
+def test_leaks_with_few_or_scattered_replaced_words(spark):
+    """Short items with replaced words, parts of long items and items with an added word are found; chance likeness isn't."""
+    item, long_item, around = words(21, 16), words(22, 59), words(23, 40)
+    texts = [[*around, *item[:7], "replaced", *item[8:], *around]]
+    texts += [[*around[:k], *(w if i % 5 in (0, 2, 3) else "replaced" for i, w in enumerate(item)), *around] for k in range(4)]
+    texts += [[*around, *long_item[10:45], *around], [*around, *long_item[:30], "added", *long_item[30:], *around]]
+    texts += [[*around, *long_item[10:18], *around], [*long_item[::-1], *item[::-1]]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(long_item))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.start_word, r.n_matched) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 1): (40, 15)} | {(k + 1, 1): (k, 10) for k in range(4)} | {(5, 2): (30, 35), (6, 2): (40, 30)}
+
+
 def test_license_digest(docs, none):
     row = license_scan.license_digest(docs.where("doc_id = 9")).first()
     assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels, row.labels) == (7, 2, 2, 5, "cc-by", "cc-by,mit")
