@@ -4,7 +4,8 @@ Under the Bradley-Terry model, the chance that one document is preferred to
 another is the logistic function of the difference of their scores. Scores are
 linear in a few measures of the text's form, fitted by logistic loss on feature
 differences of preferred and rejected documents. A quantile of the scores of
-the whole corpus gives the cut.
+the whole corpus gives the cut: the share of rejected documents, estimated for
+the corpus because labels may cover it unevenly.
 """
 
 from __future__ import annotations
@@ -61,12 +62,31 @@ def fit_preferences(good: np.ndarray, bad: np.ndarray, penalty: float = 1e-3) ->
     return weights
 
 
+def dividing_score(good: np.ndarray, bad: np.ndarray) -> float:
+    """The score that best divides the labelled classes: most rejected and fewest good ones lie below it."""
+    scores = np.unique(np.concatenate([good, bad]))
+    middles = (scores[:-1] + scores[1:]) / 2 if len(scores) > 1 else scores
+    gains = np.searchsorted(np.sort(bad), middles) / len(bad) - np.searchsorted(np.sort(good), middles) / len(good)
+    best = np.flatnonzero(gains == gains.max())
+    return float(middles[best[len(best) // 2]])
+
+
+def rejected_share(good: np.ndarray, bad: np.ndarray, at: float, below: float) -> float:
+    """Share of rejected documents in a corpus of which the share `below` scores less than `at`.
+
+    The share below is a mixture of what both labelled classes have there, so it
+    is solved for the part of the rejected class.
+    """
+    missed, found = float((good < at).mean()), float((bad < at).mean())
+    return min(max((below - missed) / (found - missed), 0.0), 1.0) if found > missed else below
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> DataFrame:
     """(doc_id, score, predicted) for every row of `docs`, learned from `labels` (doc_id, quality 0 or 1).
 
     At most `per_class` labelled documents of each class are fitted. The share
-    of rejected documents among all labels, taken as a quantile of all scores,
-    is where predicted turns from 0 to 1; score is 0.3 there. Null and empty
+    of rejected documents in `docs`, taken as a quantile of all scores, is where
+    predicted turns from 0 to 1; score is 0.3 there. Null and empty
     texts are scored like any other. If labels of one class are missing, every
     score is 0.5.
     """
@@ -83,27 +103,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -
     raw = sum((F.col("x")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
     scored = measured.select("doc_id", raw.alias("raw"))
 
-    rejected = known.agg(F.avg(1 - F.col("quality"))).first()[0]
-    low, high = np.percentile(bad @ weights, 50), np.percentile(good @ weights, 50)
-    cut = scored.agg(F.percentile_approx("raw", float(rejected), 10_000)).first()[0]
-    cut = _widest_gap(scored, cut, float(low), float(high))
+    good, bad = good @ weights, bad @ weights
+    at = dividing_score(good, bad)
+    below = scored.agg(F.avg((F.col("raw") < at).cast("int"))).first()[0] or 0.0
+    cut = scored.agg(F.percentile_approx("raw", rejected_share(good, bad, at, below), 10_000)).first()[0] or 0.0
     score = 1 / (1 + F.exp(-(F.col("raw") - F.lit(cut)) - F.lit(float(np.log(CUT / (1 - CUT))))))
     return scored.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= CUT).cast("int"))
 
 
-def _widest_gap(scored: DataFrame, cut: float, low: float, high: float) -> float:
-    """The quantile `cut`, moved to the emptiest of the 40 score ranges between the classes' medians.
-
-    Labels may cover the corpus unevenly; scores thin out between the classes.
-    """
-    width = (high - low) / 40
-    if width <= 0:
-        return cut
-    place = F.floor((F.col("raw") - low) / width)
-    held = dict(scored.where(place.between(0, 39)).groupBy(place.alias("place")).count().collect())
-    return low + width * (0.5 + min(range(40), key=lambda i: (held.get(i, 0), abs(low + width * (i + 0.5) - cut))))
-
-
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of the documents in `folder`; every fifth fold of ids is held out from learning."""
     held_out = fold("doc_id", 5) == 0

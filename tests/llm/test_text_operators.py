@@ -144,6 +144,15 @@ def test_mixture_follows_the_weights(spark, none):
     assert source_mixing.mix_sources(none, weights).count() == 0
 
 
+def test_quality_cut_follows_the_rejected_share_of_the_corpus():
+    """Labels are half rejected, the corpus a tenth; the classes overlap."""
+    draw = np.random.default_rng(3)
+    good, bad = draw.normal(2, 1, 4000), draw.normal(-2, 1, 4000)
+    at = quality.dividing_score(good, bad)
+    corpus = np.concatenate([draw.normal(2, 1, 90_000), draw.normal(-2, 1, 10_000)])
+    assert abs(quality.rejected_share(good, bad, at, (corpus < at).mean()) - 0.1) < 0.01
+
+
 def test_classifiers_on_held_out_rows(spark, docs):
     # Made-up texts: prose or strings of signs; some with insults.
 
