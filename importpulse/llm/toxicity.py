@@ -30,6 +30,7 @@ INSULTS = ("idiot", "moron", "stupid", "loser", "pathetic", "worthless", "disgus
 SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine tu te toi ton vous votre tú ti usted ustedes vosotros".split())
 _WORDS = re.compile(r"\w+")
 _HIDDEN = re.compile(r"[^\W\d_]+[*@$#!0-9]+[^\W\d_]+")
+_HIDING = re.compile(r"[*@$#!0-9]")  # every match of _HIDDEN holds one
 
 
 def measures(text: str | None, terms: frozenset[str]) -> list[float]:
@@ -47,7 +48,7 @@ def measures(text: str | None, terms: frozenset[str]) -> list[float]:
         near += sum(not SECOND_PERSON.isdisjoint(words[max(0, i - 3) : i + 4]) for i in found)
         capitals += sum(map(block.count, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
         signs += sum(map(block.count, "!?*#$%&"))
-        hidden += len(_HIDDEN.findall(block)) if signs else 0
+        hidden += len(_HIDDEN.findall(block)) if _HIDING.search(block) else 0
     n, size = max(n, 1), max(len(text), 1)
     return [hits / n, math.log1p(hits), math.log1p(len(kinds)), near / n, capitals / size, signs / size, hidden / n]
 

@@ -144,6 +144,13 @@ def test_mixture_follows_the_weights(spark, none):
     assert source_mixing.mix_sources(none, weights).count() == 0
 
 
+def test_hidden_letters_count_in_every_block(monkeypatch):
+    # Made-up insults with digits and signs in place of letters.
+    assert toxicity.measures("you st0pid b@stard", frozenset())[-1] == 0.5
+    monkeypatch.setattr(toxicity, "BLOCK", 10)
+    assert toxicity.measures("a st0pid  plain one b@d", frozenset())[-1] > toxicity.measures("a st0pid  plain one bad", frozenset())[-1] > 0
+
+
 def test_quality_cut_follows_the_rejected_share_of_the_corpus():
     """Labels are half rejected, the corpus a tenth; the classes overlap."""
     draw = np.random.default_rng(3)
