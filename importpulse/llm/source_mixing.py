@@ -16,6 +16,8 @@ from importpulse.llm.common import read, small
 SEED = 20
 # Sources are weighted by the square root of their size, which lifts small ones.
 TEMPERATURE = 0.5
+# Largest mean drawn at once: exp(-mean) is 0 in floating point from about 745 on.
+LARGEST_MEAN = 500
 
 
 def uniform(*columns: str | Column) -> Column:
@@ -37,6 +39,17 @@ def poisson(u: Column, mean: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), most), start, onward, lambda state: state["k"])
 
 
+def repetitions(mean: Column, seed: int, *columns: str | Column) -> Column:
+    """A Poisson number with `mean`, fixed by the hash of `columns`.
+
+    A large mean is split into equal parts that are drawn independently; their
+    sum has the same distribution.
+    """
+    parts = F.ceil(mean / LARGEST_MEAN).cast("int")
+    draws = F.transform(F.sequence(F.lit(1), parts), lambda part: poisson(uniform(F.lit(seed), *columns, part), mean / parts))
+    return F.when(mean <= LARGEST_MEAN, poisson(uniform(F.lit(seed), *columns), mean)).otherwise(F.aggregate(draws, F.lit(0), lambda total, n: total + n))
+
+
 def size_weights(docs: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
     """(source, weight): each source's number of documents to the power `temperature`."""
     return docs.groupBy("source").agg(F.pow(F.count("*").cast("double"), F.lit(temperature)).alias("weight"))
@@ -54,8 +67,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = SEED) -> DataFr
     total = goals.agg(F.sum("weight").alias("weights"), F.sum("n").alias("rows")).first()
     rate = F.col("weight") / F.lit(total.weights or 1.0) * F.lit(total.rows or 0) / F.col("n")
     rates = small(goals.select("goal", rate.alias("rate")), 100_000)
-    u = uniform(F.lit(seed), "doc_id", F.coalesce(F.length("text"), F.lit(0)))
-    times = poisson(u, F.col("rate"))
+    times = repetitions(F.col("rate"), seed, "doc_id", F.coalesce(F.length("text"), F.lit(0)))
     repeated = (
         docs.join(rates, F.col("source").eqNullSafe(F.col("goal")))
         .withColumn("times", times)

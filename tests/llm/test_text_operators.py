@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 from importpulse.llm import decontamination, language_id, license_scan, near_duplicates, passage_dedup, quality, sketches, source_mixing, toxicity
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copy int, key string"
 
@@ -144,6 +145,12 @@ def test_mixture_follows_the_weights(spark, none):
     assert source_mixing.mix_sources(none, weights).count() == 0
 
 
+def test_large_means_are_drawn_whole(spark):
+    counts = spark.range(400).select(source_mixing.repetitions(F.lit(2000.0), 1, "id").alias("n"))
+    mean, spread = counts.agg(F.avg("n"), F.stddev("n")).first()
+    assert abs(mean - 2000) < 10 and abs(spread - 2000**0.5) < 8
+
+
 def test_hidden_letters_count_in_every_block(monkeypatch):
     # Made-up insults with digits and signs in place of letters.
     assert toxicity.measures("you st0pid b@stard", frozenset())[-1] == 0.5
