@@ -22,7 +22,7 @@ GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 # Every text that a rule or phrase can match holds one of these; the rest is never searched.
-GATE = r"(?i)licen[cs]|proprietary|commons|general|rights|cc0|cc[^0-9A-Za-z]+by|affero"
+GATE = r"(?i)licen[cs]|proprietary|commons|general|rights|cc0|cc[^0-9A-Za-z]+by|affero|attribution|bsd"
 
 # Label; SPDX identifier; name as a pattern (a space stands for any white space); keyword.
 LICENSES = [
@@ -35,7 +35,7 @@ LICENSES = [
     ("bsd-2-clause", r"BSD-2-Clause", r"(?:Simplified|2-clause|Two-clause) BSD License", "bsd"),
     ("bsd-3-clause", r"BSD-3-Clause", r"(?:New|Modified|Revised|3-clause|Three-clause) BSD License", "bsd"),
     ("bsd-4-clause", r"BSD-4-Clause", r"(?:Original|4-clause|Four-clause) BSD License", "bsd"),
-    ("0bsd", r"0BSD", r"Zero-Clause BSD(?: License)?", "bsd"),
+    ("0bsd", r"0BSD", r"Zero-Clause BSD(?: License)?", "bsd|0bsd"),
     ("bsd", r"BSD", r"BSD(?:-style)? License", "bsd"),
     ("agpl-3.0", r"AGPL-3\.0(?:-only|-or-later)?", r"(?:GNU )?Affero General Public License(?:,? (?:Version |v)3(?:\.0)?)?", "affero|agpl"),
     ("lgpl-2.1", r"LGPL-2\.1(?:-only|-or-later)?", r"(?:GNU )?Lesser General Public License,? (?:Version |v)2\.1", "lesser|lgpl"),

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -122,6 +123,24 @@ def test_license_inside_a_longer_name_is_suppressed(spark):
     assert [r.label for r in rows] == ["lgpl-2.1", "gpl-3.0"]
 
 
+def spelled_out(pattern):
+    """Texts that a license pattern matches, one for each choice of its groups."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if group:
+        choices = [*group[1].split("|"), *([""] if group[2] else [])]
+        return [text for choice in choices for text in spelled_out(pattern[: group.start()] + choice + pattern[group.end() :])]
+    return [re.sub(r"\[(.)[^]]*\]|\\(.)|(.)\?", lambda m: m[1] or m[2] or m[3], pattern)]
+
+
+def test_every_license_rule_is_reached(spark):
+    rows = []
+    for label, spdx, name, _ in license_scan.LICENSES:
+        rows += [(label, f"SPDX-License-Identifier: {text}") for text in spelled_out(spdx)] + [(label, text) for text in spelled_out(name)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, label string, text string")
+    found = {(r.doc_id, r.label) for r in license_scan.scan_licenses(table).collect()}
+    assert [row for i, row in enumerate(rows) if (i, row[0]) not in found] == []
+
+
 def test_fingerprints(docs, none):
     rows = {r.doc_id: r for r in sketches.fingerprints(docs).collect()}
     assert rows[1].fingerprint == rows[2].fingerprint != rows[7].fingerprint
