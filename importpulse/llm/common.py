@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from importpulse.session import new_workspace
+from importpulse.session import ensure_window_group_limit, new_workspace
 
 # Rows of a few small columns that every executor can hold in memory at once.
 BROADCAST_ROWS = 500_000
@@ -50,6 +50,7 @@ def fold(doc_id: str | Column, folds: int) -> Column:
 
 def sample_per_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
     """At most `per_class` (doc_id, label) rows of every label, those with the smallest id hashes."""
+    ensure_window_group_limit(rows.sparkSession, per_class)
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
     ranked = rows.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", label)
     return ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_class).drop("rank")

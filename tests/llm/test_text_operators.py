@@ -7,6 +7,8 @@ import re
 import numpy as np
 import pytest
 from importpulse.llm import decontamination, language_id, license_scan, near_duplicates, passage_dedup, quality, sketches, source_mixing, toxicity
+from importpulse.llm.common import sample_per_class
+from importpulse.session import WINDOW_GROUP_LIMIT_KEY
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copy int, key string"
@@ -186,6 +188,16 @@ def test_quality_cut_follows_the_rejected_share_of_the_corpus():
     assert abs(quality.rejected_share(good, bad, at, (corpus < at).mean()) - 0.1) < 0.01
 
 
+def test_samples_are_cut_before_the_shuffle(spark):
+    limit = spark.conf.get(WINDOW_GROUP_LIMIT_KEY)
+    spark.conf.set(WINDOW_GROUP_LIMIT_KEY, "1000")
+    try:
+        sample = sample_per_class(spark.range(20_000).selectExpr("id doc_id", "id % 2 label"), "label", 6000)
+        assert "WindowGroupLimit" in sample._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set(WINDOW_GROUP_LIMIT_KEY, limit)
+
+
 def test_classifiers_on_held_out_rows(spark, docs):
     # Made-up texts: prose or strings of signs; some with insults.
 
