@@ -90,6 +90,14 @@ def test_compact_windows_hold_every_minimum():
         assert len({key % passage_dedup.HASHES for key in covering}) == passage_dedup.HASHES
 
 
+def test_verbatim_passage_beside_edited_text_is_found():
+    ours = np.arange(1, 157, dtype=np.uint64)
+    theirs = ours.copy()
+    theirs[[*range(3, 48, 8), *range(108, 156, 8)]] += np.uint64(1000)
+    found = passage_dedup._passages(*(passage_dedup.shingle_hashes(w, 5) for w in (ours, theirs)))
+    assert len(found) == 1 and found[0][0] <= 48 and found[0][0] + found[0][1] >= 108 and 0.8 <= found[0][2] < 1
+
+
 def test_leaks_tolerate_replaced_words(spark, docs, none):
     item = QUOTE.split()
     item[5::12] = ["replaced"] * len(item[5::12])
