@@ -90,6 +90,15 @@ def test_compact_windows_hold_every_minimum():
         assert len({key % passage_dedup.HASHES for key in covering}) == passage_dedup.HASHES
 
 
+def test_passage_whose_parts_stand_in_earlier_documents(spark):
+    """Documents 1 to 3 hold parts of the passage that 4 and 5 share; none of them holds 50 words of it."""
+    passage = words(31, 60)
+    texts = [passage[:40], passage[10:50], passage[20:], passage, passage]
+    rows = [(i, " ".join([*words(40 + i, 70), *text, *words(50 + i, 70)])) for i, text in enumerate(texts, 1)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in found if r.doc_id == 5] == [(5, 4, 70, 60, 1.0)]
+
+
 def test_verbatim_passage_beside_edited_text_is_found():
     ours = np.arange(1, 157, dtype=np.uint64)
     theirs = ours.copy()
