@@ -18,7 +18,6 @@ import hashlib
 import json
 import os
 import re
-from array import array
 from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
@@ -34,7 +33,7 @@ from tokenizers import Tokenizer
 from importpulse.llm.common import BROADCAST_ROWS, read, stored
 from importpulse.llm.token_counts import TokenCounter
 
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 LONGEST_REMEMBERED = 64
 _WORD = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 # An id pair is stored as one number: the id of A above these bits, that of B in them.
@@ -90,33 +89,61 @@ class TokenAligner:
                 known[piece] = self.recent[piece] = self.earlier[piece]
             else:
                 new.append(piece)
-        for at in range(0, len(new), 1000):
-            some = new[at : at + 1000]
-            for piece, a, b in zip(some, self.a.encode_batch(some, add_special_tokens=False), self.b.encode([p[1:] for p in some], return_type="proto"), strict=True):
-                known[piece] = aligned = self._aligned(piece, a, b.pieces)
+        # New words are encoded together, except the ends of texts that end with white space.
+        alone = [piece for piece in new if piece[-1].isspace()] if self.by_word else new
+        joined = [piece for piece in new if not piece[-1].isspace()] if self.by_word else []
+        for some in [*([piece] for piece in alone), *(joined[at : at + 1000] for at in range(0, len(joined), 1000))]:
+            for piece, aligned in zip(some, self._aligned(some), strict=True):
+                known[piece] = aligned
                 if len(piece) <= LONGEST_REMEMBERED:
                     self.recent[piece] = aligned
         return known
 
-    def _aligned(self, piece: str, a, b) -> Aligned | None:
-        a_ids = a.ids
-        # B was given the text without its first space, which it adds itself.
-        b_spans = [(token.begin + 1, token.end + 1, token.id) for token in b]
-        b_ids = [token for _, _, token in b_spans]
-        data = piece.encode("utf-8", "replace")
+    def _aligned(self, pieces: list[str]) -> list[Aligned | None]:
+        """The pieces aligned one by one; None where the tokens don't spell a piece."""
+        text = "".join(pieces)
+        data = text.encode("utf-8", "replace")
+        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
+        a_ids, b_ids = a.ids, [token.id for token in b]
         if b"".join([self.a_bytes[i] for i in a_ids]) != data or b"".join([self.b_bytes[i] for i in b_ids]) != data:
-            return None
-        b_spans[0] = (0, *b_spans[0][1:])
-        a_starts, b_starts = _whole_starts(a.offsets), _whole_starts(b_spans)
-        if len(data) != len(piece):  # A counts characters, B bytes
-            at = np.cumsum([0, *(len(c.encode("utf-8", "replace")) for c in piece)]).tolist()
-            a_starts = {at[start]: i for start, i in a_starts.items()}
-        cuts = [(i, b_starts[start]) for start, i in a_starts.items() if start in b_starts]
-        if len(a_starts) < len(a_ids) or len(b_starts) < len(b_ids):
+            half = len(pieces) // 2
+            return [*self._aligned(pieces[:half]), *self._aligned(pieces[half:])] if half else [None]
+        points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+        at = np.concatenate([[0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))])
+        a_spans = at[np.array(a.offsets)]  # A counts characters, B bytes
+        # B was given the text without its first space, which it adds itself.
+        b_spans = np.array([(token.begin + 1, token.end + 1) for token in b])
+        b_spans[0, 0] = 0
+        a_whole, b_whole = _whole_starts(a_spans), _whole_starts(b_spans)
+        _, i, j = np.intersect1d(a_spans[a_whole, 0], b_spans[b_whole, 0], assume_unique=True, return_indices=True)
+        cuts = np.stack([a_whole[i], b_whole[j]], axis=1)
+        if len(a_whole) < len(a_ids) or len(b_whole) < len(b_ids):
             cuts = self._refined(cuts, a_ids, b_ids)
-        cuts.append((len(a_ids), len(b_ids)))
-        groups, links = [], []
-        for (i, j), (k, m) in zip(cuts, cuts[1:]):
+        cuts = np.concatenate([cuts, [(len(a_ids), len(b_ids))]])
+        begins = a_spans[cuts[:-1, 0], 0]
+        firsts = np.append(np.searchsorted(begins, at[np.cumsum([0, *map(len, pieces[:-1])])]), len(begins))
+        groups, links, ends = self._groups(cuts, a_ids, b_ids)
+        found = []
+        for g, h, (n_a, n_b), low, high in zip(firsts.tolist(), firsts[1:].tolist(), np.diff(cuts[firsts], axis=0).tolist(), ends[firsts].tolist(), ends[firsts[1:]].tolist()):
+            found.append(Aligned(n_a, n_b, ";".join(groups[g:h]), links[low:high].tobytes()))
+        return found
+
+    def _refined(self, cuts: np.ndarray, a_ids: list[int], b_ids: list[int]) -> np.ndarray:
+        """`cuts` and those inside characters, found by the decoded bytes of the tokens between them."""
+        found, ends = [], np.concatenate([cuts[1:], [(len(a_ids), len(b_ids))]])
+        several = (ends - cuts > 1).all(axis=1)
+        for i, j, k, m in np.concatenate([cuts, ends], axis=1)[several].tolist():
+            places = dict(zip(accumulate(len(self.b_bytes[x]) for x in b_ids[j : m - 1]), range(j + 1, m)))
+            inner = accumulate(len(self.a_bytes[x]) for x in a_ids[i : k - 1])
+            found += [(n, places[end]) for n, end in enumerate(inner, i + 1) if end in places]
+        return np.unique(np.concatenate([cuts, found]), axis=0) if found else cuts
+
+    @staticmethod
+    def _groups(cuts: np.ndarray, a_ids: list[int], b_ids: list[int]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Each group as text, the links of all groups, and where those of each group begin."""
+        groups, links, ends = [], [], [0]
+        rows = cuts.tolist()
+        for (i, j), (k, m) in zip(rows, rows[1:]):
             if k - i == m - j == 1:
                 groups.append(f"{a_ids[i]}|{b_ids[j]}")
                 links += (a_ids[i] << ID_BITS | b_ids[j], 1)
@@ -128,30 +155,14 @@ class TokenAligner:
                 else:  # equal ids are linked many times
                     theirs = Counter(theirs).items()
                     links += [number for x, n in Counter(ours).items() for y, times in theirs for number in (x << ID_BITS | y, n * times)]
-        return Aligned(len(a_ids), len(b_ids), ";".join(groups), array("q", links).tobytes())
-
-    def _refined(self, cuts: list[tuple[int, int]], a_ids: list[int], b_ids: list[int]) -> list[tuple[int, int]]:
-        """`cuts` and those inside characters, found by the decoded bytes of the tokens between them."""
-        found = []
-        for (i, j), (k, m) in zip(cuts, [*cuts[1:], (len(a_ids), len(b_ids))], strict=True):
-            found.append((i, j))
-            if k - i > 1 and m - j > 1:
-                places = dict(zip(accumulate(len(self.b_bytes[x]) for x in b_ids[j : m - 1]), range(j + 1, m)))
-                ends = accumulate(len(self.a_bytes[x]) for x in a_ids[i : k - 1])
-                found += [(n, places[end]) for n, end in enumerate(ends, i + 1) if end in places]
-        return found
+            ends.append(len(links))
+        return groups, np.array(links, np.int64), np.array(ends)
 
 
-def _whole_starts(spans: Sequence[tuple[int, ...]]) -> dict[int, int]:
-    """Places where a token begins that no token before it reaches into, with the number of the first such token."""
-    found, reached = {}, 0
-    for i, span in enumerate(spans):
-        start = span[0]
-        if start >= reached:
-            if start not in found:
-                found[start] = i
-            reached = span[1]
-    return found
+def _whole_starts(spans: np.ndarray) -> np.ndarray:
+    """Numbers of the tokens that begin a place of their own, which no token before them reaches into."""
+    reached = np.concatenate([[0], np.maximum.accumulate(spans[:-1, 1])])
+    return np.flatnonzero((spans[:, 0] >= reached) & np.concatenate([[True], spans[1:, 0] != spans[:-1, 0]]))
 
 
 _ALIGNERS: dict[str, TokenAligner] = {}
