@@ -8,12 +8,15 @@ inside the JVM and is planned and optimised by Catalyst.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from importpulse.functions.languages import (
     EXTENSIONS,
+    IMPORT_KEYWORDS,
     IMPORT_PATTERNS,
     IMPORT_WIDTH,
     LANGUAGE_WIDTH,
@@ -32,6 +35,12 @@ _EXTENSION_RUN = r"\.([a-zA-Z0-9]+)"
 # The load date inside a dump file name such as commits_2024-03-12.json.
 _DUMP_FILE_DATE = r"commits_(\d{4}-\d{2}-\d{2})"
 
+# The repository inside a commit's address, between the first "/repos/" and the next "/commits/".
+_REPOSITORY = r"(?s)^.*?/repos/(.*?)/commits/"
+
+# Private characters: one marks the matches of a rule, the other takes its place in texts that hold it.
+_MARK, _MARK_IN_TEXT = "\uE000", "\uE001"
+
 
 def dump_date(file_name: Column | str) -> Column:
     """The load date named by a dump file; null when the name carries none."""
@@ -154,6 +163,52 @@ def import_matches(
     return empty if expr is None else expr.otherwise(empty)
 
 
+def document_imports(doc: Column) -> Column:
+    """Array of (language_name, import_name, usage_count) for all changed files of a document, names cut."""
+    files = F.transform(
+        files_array(doc),
+        lambda e: F.struct(language_of(string_field(e, "filename")).alias("language"), string_field(e, "patch").alias("patch")),
+    )
+    changes = F.transform(
+        files,
+        lambda f: F.transform(
+            import_matches(f["language"], f["patch"]),
+            lambda m: F.struct(
+                cut_language(f["language"]).alias("language_name"),
+                cut_import(m["import_name"]).alias("import_name"),
+                m["usage_count"].alias("usage_count"),
+            ),
+        ),
+    )
+    return F.flatten(changes)
+
+
+def repository_of(doc: Column) -> Column:
+    """The repository named by a document's address; '' when there is none."""
+    return F.regexp_extract(string_field(doc, "url"), _REPOSITORY, 1)
+
+
+def import_line_counts(
+    language: Column, patch: Column, patterns: Mapping[str, Sequence[str]] = IMPORT_PATTERNS
+) -> Column:
+    """(import_lines, missed_lines) of a patch: its import statements, and those at whose sign no rule match begins.
+
+    The rules are searched over the whole patch. A mark is put before every
+    match, so that the lines with a mark in front are those that a match begins.
+    """
+    plain = F.translate(patch, _MARK, _MARK_IN_TEXT)
+    expr = None
+    for name in sorted(patterns):
+        lines = F.split(plain, "\n", -1)
+        marked = [F.split(F.regexp_replace(plain, signed_rule(p), _MARK + "$0"), "\n", -1) for p in patterns[name]]
+        statement = rf"^[+-][ \t]*(?:{'|'.join(IMPORT_KEYWORDS[name])})[ \t]"
+        found = F.filter(F.arrays_zip(lines.alias("line"), *(m.alias(f"m{i}") for i, m in enumerate(marked))), lambda z: z["line"].rlike(statement))
+        missed = F.filter(found, lambda z: ~reduce(or_, [z[f"m{i}"].startswith(_MARK) for i in range(len(marked))]))
+        counts = F.struct(F.size(found).alias("import_lines"), F.size(missed).alias("missed_lines"))
+        expr = F.when(language == name, counts) if expr is None else expr.when(language == name, counts)
+    return expr
+
+
 def cut_language(language: Column | str) -> Column:
     return F.substring(_as_col(language), 1, LANGUAGE_WIDTH)
 

@@ -122,6 +122,20 @@ def duplicate_line_report(dump_lines: DataFrame) -> DataFrame:
     )
 
 
+def import_rule_coverage(files: DataFrame) -> DataFrame:
+    """Per language, the import statements in changed lines and those that its rules miss.
+
+    `files` are changed files with patch and language_name.
+    """
+    counts = files.where(F.col("language_name").isin(list(IMPORT_PATTERNS))).select(
+        "language_name", X.import_line_counts(F.col("language_name"), F.col("patch")).alias("n")
+    )
+    totals = counts.groupBy("language_name").agg(
+        F.sum("n.import_lines").cast("bigint").alias("import_lines"), F.sum("n.missed_lines").cast("bigint").alias("missed_lines")
+    )
+    return totals.where("import_lines > 0")
+
+
 def usage_by_extension(files: DataFrame) -> DataFrame:
     """Changed files and import changes per dump day and file extension.
 

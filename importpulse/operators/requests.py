@@ -1,9 +1,8 @@
 """Logged dashboard trend requests: validate, profile and answer them in bulk.
 
-Answering all requests is one equi-join: each request is expanded into its
-(language, import, day) cells, which are joined to stored usage on its full
-key. No request is paired with rows outside its own range, so a popular import
-asked for by many requests does not multiply work across days.
+Trends are answered by one join of the requested names with stored usage on
+language and import, which keeps the days inside each request's range. Charts of
+a single day come from the stored summary and totals.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from importpulse.functions.languages import RULE_LANGUAGES
 from importpulse.operators.reports import DEFAULT_TREND_DAYS
+from importpulse.operators.rollups import top_n_per_group
 
 
 def utc_date(ts: Column) -> Column:
@@ -91,6 +91,40 @@ def serve_trend_requests(requests: DataFrame, usage: DataFrame) -> DataFrame:
     )
 
 
+def panel_requests(requests: DataFrame) -> DataFrame:
+    """(request_id, language_name, panel_date): the day whose charts a request shows."""
+    day = F.coalesce("end_date", F.date_sub(utc_date(F.col("requested_at")), 1))
+    return requests.select("request_id", "language_name", day.alias("panel_date"))
+
+
+def requested_import_lists(requests: DataFrame, summary: DataFrame) -> DataFrame:
+    """(panel_date, language_name, import_name, usage_count) of the stored summary for every language and day asked for."""
+    asked = panel_requests(requests).select("panel_date", "language_name").distinct()
+    return summary.withColumnRenamed("summary_date", "panel_date").join(asked, ["panel_date", "language_name"], "left_semi")
+
+
+def serve_dashboard_panels(requests: DataFrame, summary: DataFrame, totals: DataFrame, k: int = 10) -> DataFrame:
+    """Two charts per request: its language's top k imports, and the totals of all languages, on its day.
+
+    Each chart is made once per language and day from the stored `summary` and
+    `totals`, as one row with all its bars, and then handed to the requests that
+    show it. A day or language without stored rows gives no bars.
+    """
+    asked = panel_requests(requests)
+    top = top_n_per_group(requested_import_lists(requests, summary), ["panel_date", "language_name"], k)
+    bars = F.collect_list(F.struct(F.col("import_name").alias("label"), F.col("usage_count").alias("value"))).alias("bars")
+    slices = F.collect_list(F.struct(F.col("language_name").alias("label"), F.col("total_daily_usage").alias("value"))).alias("bars")
+    days = totals.withColumnRenamed("commit_date", "panel_date").join(asked.select("panel_date").distinct(), "panel_date", "left_semi")
+
+    def shown(panel: str, charts: DataFrame, on: list[str]) -> DataFrame:
+        return asked.join(charts, on).select("request_id", F.lit(panel).alias("panel"), "panel_date", F.inline("bars"))
+
+    both = shown("top_imports", top.groupBy("panel_date", "language_name").agg(bars), ["panel_date", "language_name"]).unionByName(
+        shown("language_totals", days.groupBy("panel_date").agg(slices), ["panel_date"])
+    )
+    return both.select("request_id", "panel", "label", "panel_date", "value")
+
+
 def rejected_request_count(requests: DataFrame) -> DataFrame:
     """How many requests are rejected for an empty import list."""
     return requests.agg(

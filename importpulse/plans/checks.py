@@ -23,10 +23,12 @@ from importpulse.sources.tables import read_table
 
 
 def run_quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the lines that can't be parsed in their own table and return them from there."""
+    """Store the lines that can't be parsed, and how many each file has, and return the lines from there."""
     warehouse = new_workspace(spark, "quarantine")
-    bad = Q.quarantine_bad_lines(dump_lines(spark, folder))
-    L.store_quarantine(bad, warehouse)
+    lines = dump_lines(spark, folder)
+    bad = Q.quarantine_bad_lines(lines)
+    L.store_quarantine(bad, warehouse, lines)
+    L.quarantined_per_file(spark, warehouse).write.parquet(f"{warehouse}/quarantined_per_file")
     return W.read_stored(spark, warehouse, "quarantine").select(bad.columns)
 
 
@@ -61,8 +63,15 @@ def run_requested_imports_popularity(spark: SparkSession, folder: str) -> DataFr
     return Rq.requested_imports_popularity(read_table(spark, folder, "trend_requests"))
 
 
+def run_import_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many import statements the rules miss in each language, to tell how far its counts can be trusted."""
+    return Q.import_rule_coverage(E.changed_files(dump_lines(spark, folder)))
+
+
 def run_serve_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers of all requests; how many were rejected for an empty list is stored as `rejected-request-count-*`."""
     requests = read_table(spark, folder, "trend_requests")
+    Rq.rejected_request_count(requests).write.parquet(new_workspace(spark, "rejected-request-count"))
     return Rq.serve_trend_requests(requests, stored_usage(spark, folder))
 
 
@@ -72,6 +81,21 @@ def run_serve_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 _RULE_LANGUAGE_LIST = "'C#', 'F#', 'Haskell', 'Java', 'JavaScript', 'Kotlin', 'Python', 'Rust', 'Scala', 'Swift', 'TypeScript'"
 
+# Each rule's matches get a mark in front, in one column per rule; Python alone has a second rule.
+IMPORT_RULE_COVERAGE_SQL = with_extraction(
+    """
+SELECT language_name, COUNT(*) AS import_lines, COUNT(*) FILTER (WHERE NOT (starts_with(a, chr(57344)) OR starts_with(b, chr(57344)))) AS missed_lines
+FROM (SELECT language_name, unnest(string_split(patch, chr(10))) AS line,
+             unnest(string_split(regexp_replace(patch, first_rule, chr(57344) || '\\0', 'g'), chr(10))) AS a,
+             unnest(string_split(regexp_replace(patch, last_rule, chr(57344) || '\\0', 'g'), chr(10))) AS b
+      FROM (SELECT language_name, replace(patch, chr(57344), chr(57345)) AS patch FROM files_lang)
+      JOIN (SELECT language_name, MIN(rx) AS first_rule, MAX(rx) AS last_rule FROM rules GROUP BY ALL) USING (language_name))
+WHERE regexp_matches(line, '^[+-][ \\t]*' || CASE language_name WHEN 'Python' THEN '(import|from)' WHEN 'C#' THEN 'using'
+                            WHEN 'Rust' THEN 'use' WHEN 'F#' THEN 'open' ELSE 'import' END || '[ \\t]')
+GROUP BY ALL
+"""
+)
+
 DUPLICATE_LINE_REPORT_SQL = """
 SELECT file_name, COUNT(*) AS lines, COUNT(DISTINCT value) AS distinct_lines,
        COUNT(*) - COUNT(DISTINCT value) AS repeated_lines

@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from importpulse.functions.extract import dump_date
+from importpulse.operators import adoption as A
 from importpulse.operators import extract as E
 from importpulse.operators import merge as M
+from importpulse.operators import requests as Rq
 from importpulse.operators import rollups as R
 from importpulse.sources import warehouse as W
 from importpulse.plans.extraction import with_extraction
@@ -255,9 +257,42 @@ def rebuild_import_catalog(spark: SparkSession, warehouse: str, usage: DataFrame
     return rebuilt
 
 
-def store_quarantine(bad_lines: DataFrame, warehouse: str) -> None:
-    """Write quarantined dump lines to their own table, one partition per file."""
-    W.write_partitions(bad_lines, warehouse, "quarantine")
+def repair_replayed_days(spark: SparkSession, dump_lines: DataFrame, warehouse: str) -> DataFrame:
+    """Correct the stored days whose dump was appended again by a retried conversion.
+
+    Lines of one file with the same text count once. Only days whose usage changes
+    are stored anew, with their summary and language totals. Returns the rows that
+    were corrected, with the usage stored before; a second repair finds none.
+    """
+    files = [r.file_name for r in A.replayed_files(dump_lines).collect()]
+    lines = A.count_lines_once(A.line_imports(dump_lines.where(F.col("file_name").isin(files))))
+    corrected = R.daily_import_usage(A.import_rows(lines))
+    days = _dump_days(spark.createDataFrame([(f,) for f in files], "file_name string").select(dump_date("file_name").alias("commit_date")))
+    stored = W.read_days(spark, warehouse, "loaded_usage", days)
+    path = new_workspace(spark, "usage-corrections")
+    A.usage_corrections(stored, corrected).write.parquet(path)
+    corrections = spark.read.parquet(path)
+    changed = _dump_days(corrections)
+    if changed:
+        # The stored rows are read before they are replaced, so they are copied first.
+        fixed = stored.where(F.col("commit_date").isin([F.lit(d).cast("date") for d in changed])).join(corrections, KEY, "left")
+        fixed = fixed.select(*KEY, F.coalesce("corrected_usage", "usage_count").alias("usage_count"))
+        fixed.write.parquet(f"{path}-days")
+        W.write_daily_partition(spark.read.parquet(f"{path}-days"), warehouse, changed, "loaded_usage")
+        serve_days(spark, warehouse, changed)
+        daily_rollups(spark, warehouse, changed)
+    return corrections
+
+
+def store_quarantine(bad_lines: DataFrame, warehouse: str, checked: DataFrame) -> None:
+    """Write quarantined dump lines to their own table, one partition per file.
+
+    `checked` holds the file_name of every checked line. A checked file without bad
+    lines leaves the quarantine.
+    """
+    held = W.read_stored(bad_lines.sparkSession, warehouse, "quarantine").select("file_name").distinct()
+    files = held.join(checked.select("file_name").distinct(), "file_name", "left_semi").collect()
+    W.write_partitions(bad_lines, warehouse, "quarantine", [(r.file_name,) for r in files])
 
 
 def store_rejected_requests(rejected: DataFrame, warehouse: str, checked_date: str) -> None:
@@ -338,13 +373,39 @@ def run_merge_late_batches(spark: SparkSession, folder: str) -> DataFrame:
     return merge_late_batches(spark, _tables(spark, folder, "received_usage"), warehouse, F.expr(_ARRIVAL))
 
 
-def run_publish_served_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """One served usage table from stored history, all dumps and all late batches, and every day's summary from it."""
+def publish_served_usage(spark: SparkSession, folder: str) -> str:
+    """A warehouse with one served usage table of history, dumps and late batches, and every day's summary and totals."""
     warehouse = new_workspace(spark, "served")
     seed_warehouse(warehouse, _tables(spark, folder, "usage_history"))
     load_usage(spark, _tables(spark, folder, "dump_lines"), warehouse)
     apply_late_batches(spark, _tables(spark, folder, "received_usage"), warehouse, F.expr(_ARRIVAL))
-    return daily_rollups(spark, warehouse, _dump_days(W.read_stored(spark, warehouse, "commits")))
+    daily_rollups(spark, warehouse, _dump_days(W.read_stored(spark, warehouse, "commits")))
+    return warehouse
+
+
+def run_publish_served_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return W.read_stored(spark, publish_served_usage(spark, folder), "daily_import_summary")
+
+
+def run_serve_dashboard_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """Both charts of every logged request, from the stored summary and totals.
+
+    The import lists that the requests' languages offer on those days are stored
+    beside them as `requested_import_lists`. No dump is read while serving.
+    """
+    warehouse = publish_served_usage(spark, folder)
+    requests = _tables(spark, folder, "trend_requests")
+    summary = W.read_stored(spark, warehouse, "daily_import_summary")
+    Rq.requested_import_lists(requests, summary).write.parquet(f"{warehouse}/requested_import_lists")
+    return Rq.serve_dashboard_panels(requests, summary, W.read_stored(spark, warehouse, "daily_language_totals"))
+
+
+def run_repair_replayed_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all dump days as they are, then correct those that hold replayed lines."""
+    warehouse = new_workspace(spark, "repair")
+    lines = _tables(spark, folder, "dump_lines")
+    load_usage(spark, lines, warehouse)
+    return repair_replayed_days(spark, lines, warehouse)
 
 
 def run_write_daily_partition(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,6 +457,46 @@ GROUP BY ALL
 """
 )
 
+_SERVED_CTE = """
+s AS (SELECT commit_date, language_name, import_name, CAST(SUM(usage_count) AS BIGINT) AS usage_count
+      FROM (SELECT * FROM u
+            UNION ALL
+            SELECT commit_date, language_name, import_name, usage_count FROM received_usage)
+      GROUP BY ALL)
+"""
+
+REPAIR_REPLAYED_DAYS_SQL = with_extraction(
+    """
+SELECT commit_date, language_name, import_name, n.usage_count AS stored_usage, o.usage_count AS corrected_usage
+FROM n JOIN o USING (commit_date, language_name, import_name) WHERE n.usage_count <> o.usage_count
+""",
+    """
+o AS (SELECT commit_date, language_name, import_name, CAST(SUM(usage_count) AS BIGINT) AS usage_count
+      FROM records WHERE line_id IN (SELECT MIN(line_id) FROM dump_lines GROUP BY file_name, value)
+      GROUP BY ALL)
+""",
+)
+
+SERVE_DASHBOARD_PANELS_SQL = with_extraction(
+    """
+SELECT request_id, 'top_imports' AS panel, import_name AS label, panel_date, usage_count AS value
+FROM asked JOIN (
+  SELECT *, row_number() OVER (PARTITION BY commit_date, language_name
+                               ORDER BY usage_count DESC, import_name COLLATE "C") AS rn
+  FROM s) t ON t.commit_date = panel_date AND t.language_name = asked.language_name AND rn <= 10
+UNION ALL
+SELECT request_id, 'language_totals', t.language_name, panel_date, value
+FROM asked JOIN (SELECT commit_date, language_name, CAST(SUM(usage_count) AS BIGINT) AS value FROM s GROUP BY ALL) t
+  ON t.commit_date = panel_date
+""",
+    _SERVED_CTE.strip()
+    + """,
+asked AS (SELECT request_id, language_name,
+                 coalesce(end_date, CAST(timezone('UTC', requested_at) AS DATE) - 1) AS panel_date
+          FROM trend_requests)
+""",
+)
+
 PUBLISH_SERVED_USAGE_SQL = with_extraction(
     f"""
 SELECT commit_date AS summary_date, language_name, import_name, usage_count FROM (
@@ -403,13 +504,7 @@ SELECT commit_date AS summary_date, language_name, import_name, usage_count FROM
                                ORDER BY usage_count DESC, import_name COLLATE "C") AS rn
   FROM s) WHERE rn <= {SUMMARY_SIZE}
 """,
-    """
-s AS (SELECT commit_date, language_name, import_name, CAST(SUM(usage_count) AS BIGINT) AS usage_count
-      FROM (SELECT * FROM u
-            UNION ALL
-            SELECT commit_date, language_name, import_name, usage_count FROM received_usage)
-      GROUP BY ALL)
-""",
+    _SERVED_CTE,
 )
 
 WRITE_DAILY_PARTITION_SQL = with_extraction("SELECT * FROM u")

@@ -160,7 +160,7 @@ def test_quarantine_keeps_every_bad_line(spark, scratch):
     lines = small_dump(spark)
     bad = Q.quarantine_bad_lines(lines)
     assert [(r.value, r.reason) for r in bad.collect()] == [("{cut off", "malformed_json")]
-    L.store_quarantine(bad, scratch)
+    L.store_quarantine(bad, scratch, lines)
     counts = L.quarantined_per_file(spark, scratch).collect()
     assert [(r.file_name, r.quarantined_lines) for r in counts] == [("commits_2024-03-03.json", 1)]
 

@@ -13,6 +13,16 @@ from importpulse.sources import warehouse as W
 from importpulse.sources.tables import NET_USAGE
 
 
+@pytest.fixture(autouse=True)
+def whole_plan_text(spark):
+    """Spark cuts long filters in the text of a plan."""
+    key = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2000")
+    yield
+    spark.conf.set(key, before)
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
