@@ -99,6 +99,32 @@ def test_passage_whose_parts_stand_in_earlier_documents(spark):
     assert [tuple(r) for r in found if r.doc_id == 5] == [(5, 4, 70, 60, 1.0)]
 
 
+def test_edited_passages_are_found(spark):
+    """Pairs share a passage with replaced words; before every other pair, three documents hold parts of it."""
+    draw, rows, pairs = random.Random(5), [], []
+    for t in range(60):
+        n = draw.randint(60, 140)
+        passage = words(1000 + t, n)
+        edited = list(passage)
+        for _ in range(draw.randint(1, n // 40)):
+            edited[draw.randrange(n)] = "REPLACED"
+        parts = [passage[: n // 2], passage[n // 4 : 3 * n // 4], passage[n // 2 :]] if t % 2 else []
+        for text in [*parts, passage, edited]:
+            rows.append((len(rows), " ".join([*words(2000 + len(rows), 60), *text, *words(4000 + len(rows), 60)])))
+        pairs.append((len(rows) - 1, len(rows) - 2))
+    found = {(r.doc_id, r.first_doc_id) for r in passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(pair in found for pair in pairs) >= 0.9 * len(pairs)
+    assert all(b in range(a - 4, a) for a, b in found)
+
+
+def test_cutting_passages_keeps_other_columns(spark):
+    rows = [(i, QUOTE if i else QUOTE + " more", i, "s", [i]) for i in range(2)] + [(5, words(7, 60)[0] + " " + QUOTE, 5, None, [5])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, spans int, row string, cut array<int>")
+    assert {tuple(r[:1]) + (r.text, r.spans, r.row, tuple(r.cut)) for r in passage_dedup.cut_passages(table).collect()} == {
+        (0, QUOTE + " more", 0, "s", (0,)), (5, words(7, 60)[0], 5, None, (5,))
+    }
+
+
 def test_verbatim_passage_beside_edited_text_is_found():
     ours = np.arange(1, 157, dtype=np.uint64)
     theirs = ours.copy()
