@@ -20,7 +20,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -104,15 +104,16 @@ class TokenAligner:
         text = "".join(pieces)
         data = text.encode("utf-8", "replace")
         a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
-        a_ids, b_ids = a.ids, [token.id for token in b]
+        spans = np.array([number for token in b for number in (token.id, token.begin, token.end)]).reshape(-1, 3)
+        a_ids, b_ids = a.ids, spans[:, 0].tolist()
         if b"".join([self.a_bytes[i] for i in a_ids]) != data or b"".join([self.b_bytes[i] for i in b_ids]) != data:
             half = len(pieces) // 2
             return [*self._aligned(pieces[:half]), *self._aligned(pieces[half:])] if half else [None]
         points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
         at = np.concatenate([[0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))])
-        a_spans = at[np.array(a.offsets)]  # A counts characters, B bytes
+        a_spans = at[np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(a_ids)).reshape(-1, 2)]  # A counts characters, B bytes
         # B was given the text without its first space, which it adds itself.
-        b_spans = np.array([(token.begin + 1, token.end + 1) for token in b])
+        b_spans = spans[:, 1:] + 1
         b_spans[0, 0] = 0
         a_whole, b_whole = _whole_starts(a_spans), _whole_starts(b_spans)
         _, i, j = np.intersect1d(a_spans[a_whole, 0], b_spans[b_whole, 0], assume_unique=True, return_indices=True)
@@ -141,22 +142,26 @@ class TokenAligner:
     @staticmethod
     def _groups(cuts: np.ndarray, a_ids: list[int], b_ids: list[int]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Each group as text, the links of all groups, and where those of each group begin."""
-        groups, links, ends = [], [], [0]
-        rows = cuts.tolist()
-        for (i, j), (k, m) in zip(rows, rows[1:]):
-            if k - i == m - j == 1:
-                groups.append(f"{a_ids[i]}|{b_ids[j]}")
-                links += (a_ids[i] << ID_BITS | b_ids[j], 1)
-            else:
-                ours, theirs = a_ids[i:k], b_ids[j:m]
-                groups.append(f"{','.join(map(str, ours))}|{','.join(map(str, theirs))}")
-                if len(ours) * len(theirs) < 100:
-                    links += [n for x in ours for y in theirs for n in (x << ID_BITS | y, 1)]
-                else:  # equal ids are linked many times
-                    theirs = Counter(theirs).items()
-                    links += [number for x, n in Counter(ours).items() for y, times in theirs for number in (x << ID_BITS | y, n * times)]
-            ends.append(len(links))
-        return groups, np.array(links, np.int64), np.array(ends)
+        starts, widths = cuts[:-1], np.diff(cuts, axis=0)
+        a_first, b_first = np.array(a_ids)[starts[:, 0]], np.array(b_ids)[starts[:, 1]]
+        groups = [f"{x}|{y}" for x, y in zip(a_first.tolist(), b_first.tolist())]
+        larger, sizes = {}, np.full(len(groups), 2)
+        for g in np.flatnonzero((widths > 1).any(axis=1)).tolist():
+            (i, j), (k, m) = cuts[g : g + 2].tolist()
+            ours, theirs = a_ids[i:k], b_ids[j:m]
+            groups[g] = f"{','.join(map(str, ours))}|{','.join(map(str, theirs))}"
+            if len(ours) * len(theirs) < 100:
+                larger[g] = [n for x in ours for y in theirs for n in (x << ID_BITS | y, 1)]
+            else:  # equal ids are linked many times
+                theirs = Counter(theirs).items()
+                larger[g] = [number for x, n in Counter(ours).items() for y, times in theirs for number in (x << ID_BITS | y, n * times)]
+            sizes[g] = len(larger[g])
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        links = np.ones(ends[-1], np.int64)
+        links[ends[:-1]] = a_first << ID_BITS | b_first
+        for g, some in larger.items():
+            links[ends[g] : ends[g + 1]] = some
+        return groups, links, ends
 
 
 def _whole_starts(spans: np.ndarray) -> np.ndarray:
@@ -185,8 +190,8 @@ def align_tokens(docs: DataFrame, byte_level_json: str, piece_model: bytes) -> D
         if name not in _ALIGNERS:
             _ALIGNERS[name] = TokenAligner(*sources.value)
         rows = []
-        for at in range(0, len(texts), 50):
-            for pieces in _ALIGNERS[name].align(texts.iloc[at : at + 50].tolist()):
+        for at in range(0, len(texts), 250):
+            for pieces in _ALIGNERS[name].align(texts.iloc[at : at + 250].tolist()):
                 links = np.frombuffer(b"".join([p.links for p in pieces]), np.int64).reshape(-1, 2)
                 pairs, where = np.unique(links[:, 0], return_inverse=True)
                 times = np.zeros(len(pairs), np.int64)
