@@ -123,6 +123,18 @@ def run_language_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_language_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's leaderboard with the places that a language rose or fell since the day before.
+
+    The leaderboard has one row per language and day, so the second use of it is small.
+    """
+    today = mined_once(run_language_leaderboard(spark, folder))
+    before = today.select(F.date_add("commit_date", 1).alias("commit_date"), "language_name", F.col("rank").alias("prev_rank"))
+    return today.join(before, ["commit_date", "language_name"], "left").select(
+        "commit_date", "language_name", "rank", "total_daily_usage", "prev_rank", (F.col("prev_rank") - F.col("rank")).alias("rank_change")
+    )
+
+
 def run_distinct_imports_per_language_day(spark: SparkSession, folder: str) -> DataFrame:
     usage = stored_usage(spark, folder)
     return usage.groupBy("commit_date", "language_name").agg(
@@ -363,6 +375,19 @@ FROM (SELECT commit_date, language_name, CAST(SUM(usage_count) AS BIGINT) AS tot
 """
 )
 
+LANGUAGE_RANK_CHANGES_SQL = with_extraction(
+    """
+SELECT t.commit_date, t.language_name, t.rank, t.total_daily_usage, b.rank AS prev_rank, b.rank - t.rank AS rank_change
+FROM ranked t LEFT JOIN ranked b ON b.language_name = t.language_name AND b.commit_date = t.commit_date - 1
+""",
+    """
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY commit_date ORDER BY total_daily_usage DESC,
+                                             language_name COLLATE "C") AS INTEGER) AS rank
+           FROM (SELECT commit_date, language_name, CAST(SUM(usage_count) AS BIGINT) AS total_daily_usage
+                 FROM u GROUP BY ALL))
+""",
+)
+
 DISTINCT_IMPORTS_PER_LANGUAGE_DAY_SQL = with_extraction(
     """
 SELECT commit_date, language_name, COUNT(*) AS imports,

@@ -18,7 +18,7 @@ JOBS = {
         "daily_import_usage", "distinct_imports", "daily_language_totals", "received_language_totals",
         "new_imports", "daily_import_summary", "merge_received_usage", "upsert_by_key", "filter_usage",
         "import_trend", "distinct_languages", "language_share", "top_imports", "list_imports",
-        "dashboard_day_view", "language_leaderboard", "distinct_imports_per_language_day",
+        "dashboard_day_view", "language_leaderboard", "language_rank_changes", "distinct_imports_per_language_day",
         "late_arrival_profile", "received_vs_stored_totals", "daily_rank_changes",
         "catalog_replay_by_day", "dropped_imports",
     ],
