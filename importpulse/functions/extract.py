@@ -38,6 +38,9 @@ _DUMP_FILE_DATE = r"commits_(\d{4}-\d{2}-\d{2})"
 # The repository inside a commit's address, between the first "/repos/" and the next "/commits/".
 _REPOSITORY = r"(?s)^.*?/repos/(.*?)/commits/"
 
+# Date and time of a commit in UTC.
+_AUTHORED = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+
 # Private characters: one marks the matches of a rule, the other takes its place in texts that hold it.
 _MARK, _MARK_IN_TEXT = "\uE000", "\uE001"
 
@@ -183,6 +186,13 @@ def document_imports(doc: Column) -> Column:
     return F.flatten(changes)
 
 
+def authored_date(doc: Column) -> Column:
+    """The day, as written, on which a document's commit was authored; null without a real date and time."""
+    written = F.try_variant_get(doc, "$.commit.author.date", "string")
+    stamp = F.when(written.rlike(_AUTHORED), F.substring(written, 1, 19).try_cast("timestamp_ntz"))
+    return F.when(stamp.isNotNull(), stamp.cast("date"))
+
+
 def repository_of(doc: Column) -> Column:
     """The repository named by a document's address; '' when there is none."""
     return F.regexp_extract(string_field(doc, "url"), _REPOSITORY, 1)

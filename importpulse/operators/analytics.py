@@ -211,6 +211,10 @@ def usage_spike_days(
     return scored.where((F.col("usage_count") >= min_usage) & jump)
 
 
+# Parts into which the imports of one component are dealt.
+LABEL_PARTS = 64
+
+
 def cooccurrence_components(incidence: DataFrame) -> DataFrame:
     """Connected components of imports linked by being added in the same commit.
 
@@ -235,10 +239,14 @@ def cooccurrence_components(incidence: DataFrame) -> DataFrame:
             .agg(F.min("label").alias("label"))
         )
         # Pointer jumping: take the label of one's label. A label is always a
-        # node of the same component, so this only shortens label chains.
+        # node of the same component, so this only shortens label chains. A giant
+        # component's label is looked up once for each part of its imports, and
+        # handed out part by part, so no task gets all of them.
+        spread = spread.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(LABEL_PARTS)))
         via = spread.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
+        looked_up = spread.select("label", "part").distinct().join(via, "label")
         new = (
-            spread.join(via, "label", "left")
+            spread.join(looked_up, ["label", "part"], "left")
             .select("node", F.coalesce("label_of_label", "label").alias("label"))
             .checkpoint()
         )

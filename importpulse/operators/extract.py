@@ -128,3 +128,13 @@ def import_records(
 ) -> DataFrame:
     """Import records of the dump lines, cut to storage widths."""
     return project_import_records(import_changes(dump_lines, languages, patterns))
+
+
+def authored_records(dump_lines: DataFrame) -> DataFrame:
+    """Import records with the dump's day as received_date and the day the commit was written as commit_date.
+
+    A commit without a real date and time counts on its dump's day.
+    """
+    docs = parse_documents(repair_mongo_json(dump_lines.select(X.dump_date("file_name").alias("received_date"), "value")))
+    written = F.coalesce(X.authored_date(F.col("doc")), F.col("received_date")).alias("commit_date")
+    return docs.select("received_date", written, F.inline(X.document_imports(F.col("doc"))))

@@ -17,12 +17,16 @@ from importpulse.functions import extract as X
 from importpulse.functions.languages import IMPORT_PATTERNS
 
 
-def bad_line_reason(raw: Column, repaired: Column) -> Column:
+# A database id that is still wrapped, so that the line is no JSON.
+_WRAPPER = r'ObjectId\s*\(\s*"[0-9A-Za-z]+"\s*\)'
+
+
+def bad_line_reason(repaired: Column) -> Column:
     """A short reason why a line does not parse as a commit document."""
     return (
-        F.when(F.trim(raw) == "", F.lit("empty_line"))
-        .when(repaired.contains("ObjectId("), F.lit("unrepaired_wrapper"))
-        .otherwise(F.lit("malformed_json"))
+        F.when(repaired.rlike(r"\A\s*\z"), F.lit("empty_line"))
+        .when(repaired.rlike(_WRAPPER), F.lit("unrepaired_wrapper"))
+        .otherwise(F.lit("broken_json"))
     )
 
 
@@ -36,11 +40,17 @@ def quarantine_bad_lines(dump_lines: DataFrame) -> DataFrame:
             "line_id",
             "file_name",
             "value",
-            bad_line_reason(F.col("value"), F.col("_repaired")).alias("reason"),
+            bad_line_reason(F.col("_repaired")).alias("reason"),
         )
     )
 
 
+def quarantine_counts_per_file(bad_lines: DataFrame) -> DataFrame:
+    """How many lines of each dump file were set aside, by reason."""
+    counts = bad_lines.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    return counts.select("file_name", "reason", X.dump_date("file_name").alias("commit_date"), "lines")
+
+
 def line_stats(
     dump_lines: DataFrame, patterns: Mapping[str, Sequence[str]] = IMPORT_PATTERNS
 ) -> DataFrame:
@@ -101,11 +111,12 @@ def dump_quality_report(dump_lines: DataFrame) -> DataFrame:
     )
 
 
-def dropped_lines_per_file(dump_lines: DataFrame) -> DataFrame:
-    """Per dump file, how many lines did not parse (the load drops them)."""
-    dropped = X.parse_document(X.repair_mongo_json("value")).isNull()
-    counted = dump_lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), F.count_if(dropped).alias("dropped_lines"))
-    return counted.select("file_name", X.dump_date("file_name").alias("commit_date"), "lines", "dropped_lines")
+def dropped_lines_per_file(checked: DataFrame) -> DataFrame:
+    """Per dump file, how many lines did not parse (the load drops them).
+
+    `checked` holds file_name, commit_date and the flag parsed for every line.
+    """
+    return checked.groupBy("file_name", "commit_date").agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("parsed")).alias("dropped_lines"))
 
 
 def duplicate_line_report(dump_lines: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Logged dashboard trend requests: validate, profile and answer them in bulk.
 
 Trends are answered by one join of the requested names with stored usage on
-language and import, which keeps the days inside each request's range. Charts of
+language, import and block of days, which keeps the days inside each request's range. Charts of
 a single day come from the stored summary and totals.
 """
 
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from importpulse.functions.languages import RULE_LANGUAGES
 from importpulse.operators.reports import DEFAULT_TREND_DAYS
 from importpulse.operators.rollups import top_n_per_group
+from importpulse.sources.tables import KEY, PAIR
+
+BLOCK_DAYS = 32
 
 
 def utc_date(ts: Column) -> Column:
@@ -65,6 +68,30 @@ def requested_imports_popularity(requests: DataFrame) -> DataFrame:
     )
 
 
+def requested_days(requests: DataFrame) -> tuple[str, str] | tuple[None, None]:
+    """The first and the last day that any request asks for."""
+    days = effective_range(requests).where(F.col("begin") <= F.col("end")).agg(F.min("begin"), F.max("end")).first()
+    return (days[0].isoformat(), days[1].isoformat()) if days[0] else (None, None)
+
+
+def _in_range(asked: DataFrame, usage: DataFrame) -> DataFrame:
+    """Rows of `usage` joined with the requests `asked` for their import whose range holds their day.
+
+    Both sides meet in blocks of BLOCK_DAYS days, so a request for a popular import
+    meets only the days around its range. Ranges are first cut to the days of
+    `usage`, which is read twice for that.
+    """
+
+    def block(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / BLOCK_DAYS)
+
+    first, last = usage.agg(F.min("commit_date"), F.max("commit_date")).first()
+    begin, end = F.greatest("begin", F.lit(first).cast("date")), F.least("end", F.lit(last).cast("date"))
+    open_ = asked.where(begin <= end).withColumn("block", F.explode(F.sequence(block(begin), block(end))))
+    met = open_.join(usage.withColumn("block", block(F.col("commit_date"))), [*PAIR, "block"]).drop("block")
+    return met.where(F.col("commit_date").between(F.col("begin"), F.col("end")))
+
+
 def serve_trend_requests(requests: DataFrame, usage: DataFrame) -> DataFrame:
     """Answer every request: per day with a hit, one row per requested name.
 
@@ -75,11 +102,7 @@ def serve_trend_requests(requests: DataFrame, usage: DataFrame) -> DataFrame:
     keys = ["request_id", "language_name", "begin", "end", "names"]
     asked = ranged.select(*keys[:4], F.array_distinct("import_names").alias("names")).distinct()
     stored = usage.select("commit_date", "language_name", "import_name", "usage_count")
-    found = (
-        asked.withColumn("import_name", F.explode("names"))
-        .join(stored, ["language_name", "import_name"])
-        .where(F.col("commit_date").between(F.col("begin"), F.col("end")))
-    )
+    found = _in_range(asked.withColumn("import_name", F.explode("names")), stored)
     # Only days with data are answered, so long ranges are never expanded into days.
     counts = F.map_from_entries(F.collect_list(F.struct("import_name", "usage_count")))
     answered = found.groupBy(*keys, "commit_date").agg(counts.alias("counts"))
@@ -91,6 +114,26 @@ def serve_trend_requests(requests: DataFrame, usage: DataFrame) -> DataFrame:
     )
 
 
+def outdated_trend_answers(requests: DataFrame, usage: DataFrame, received: DataFrame) -> DataFrame:
+    """Days and names of answered requests whose usage late batches changed since.
+
+    `usage` is what the dumps brought; `received` are the late batches. A request
+    was shown the batches that arrived before its UTC date. Only what came later can
+    change an answer, so requests are joined with late rows alone, and the rest of
+    the sum is looked up by key.
+    """
+    ranged = effective_range(requests).withColumn("asked", utc_date(F.col("requested_at")))
+    asked = ranged.select("request_id", "language_name", "begin", "end", "asked", F.explode(F.array_distinct("import_names")).alias("import_name")).distinct()
+    batches = received.groupBy(*KEY, "received_date").agg(F.sum("usage_count").alias("late_usage"))
+    late = _in_range(asked, batches).where(F.col("received_date") >= F.col("asked"))
+    changes = late.groupBy("request_id", *KEY).agg(F.sum("late_usage").alias("change")).where("change <> 0")
+    everything = usage.select(*KEY, "usage_count").unionByName(received.select(*KEY, F.col("usage_count").cast("bigint").alias("usage_count")))
+    wanted = everything.join(changes.select(*KEY).distinct(), KEY, "left_semi")
+    current = wanted.groupBy(*KEY).agg(F.sum("usage_count").alias("current_usage"))
+    shown = (F.col("current_usage") - F.col("change")).cast("bigint").alias("shown_usage")
+    return changes.join(current, KEY).select("request_id", "commit_date", "import_name", shown, F.col("current_usage").cast("bigint").alias("current_usage"))
+
+
 def panel_requests(requests: DataFrame) -> DataFrame:
     """(request_id, language_name, panel_date): the day whose charts a request shows."""
     day = F.coalesce("end_date", F.date_sub(utc_date(F.col("requested_at")), 1))

@@ -15,7 +15,7 @@ from importpulse.operators import extract as E
 from importpulse.operators import quality as Q
 from importpulse.operators import requests as Rq
 from importpulse.plans.extraction import with_extraction
-from importpulse.plans.inputs import dump_lines, stored_usage
+from importpulse.plans.inputs import dump_lines, mined_once, stored_usage
 from importpulse.plans import loads as L
 from importpulse.session import new_workspace
 from importpulse.sources import warehouse as W
@@ -32,6 +32,11 @@ def run_quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return W.read_stored(spark, warehouse, "quarantine").select(bad.columns)
 
 
+def run_quarantine_counts_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines set aside per dump file and reason, to track dump quality over time."""
+    return Q.quarantine_counts_per_file(Q.quarantine_bad_lines(dump_lines(spark, folder)))
+
+
 def run_dump_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return Q.dump_quality_report(dump_lines(spark, folder))
 
@@ -72,7 +77,14 @@ def run_serve_trend_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answers of all requests; how many were rejected for an empty list is stored as `rejected-request-count-*`."""
     requests = read_table(spark, folder, "trend_requests")
     Rq.rejected_request_count(requests).write.parquet(new_workspace(spark, "rejected-request-count"))
-    return Rq.serve_trend_requests(requests, stored_usage(spark, folder))
+    return Rq.serve_trend_requests(requests, mined_once(stored_usage(spark, folder, *Rq.requested_days(requests))))
+
+
+def run_outdated_trend_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers that late batches changed after they were shown, so that their readers can be told."""
+    requests = read_table(spark, folder, "trend_requests")
+    usage = stored_usage(spark, folder, *Rq.requested_days(requests))
+    return Rq.outdated_trend_answers(requests, usage, read_table(spark, folder, "received_usage"))
 
 
 # ---------------------------------------------------------------------------
@@ -96,6 +108,34 @@ GROUP BY ALL
 """
 )
 
+QUARANTINE_COUNTS_PER_FILE_SQL = with_extraction(
+    """
+SELECT file_name, CASE WHEN regexp_full_match(repaired, '[ \\t\\n\\x0B\\f\\r]*') THEN 'empty_line'
+                       WHEN regexp_matches(repaired, 'ObjectId\\s*\\(\\s*"[0-9A-Za-z]+"\\s*\\)') THEN 'unrepaired_wrapper'
+                       ELSE 'broken_json' END AS reason, commit_date, COUNT(*) AS lines
+FROM lines WHERE NOT json_valid(repaired) GROUP BY ALL
+"""
+)
+
+OUTDATED_TREND_ANSWERS_SQL = with_extraction(
+    """
+SELECT request_id, commit_date, import_name, CAST(coalesce(SUM(usage_count) FILTER (WHERE received_date IS NULL OR received_date < asked), 0) AS BIGINT) AS shown_usage,
+       CAST(SUM(usage_count) AS BIGINT) AS current_usage
+FROM asked JOIN (SELECT *, CAST(NULL AS DATE) AS received_date FROM u
+                 UNION ALL SELECT commit_date, language_name, import_name, usage_count, received_date FROM received_usage) USING (language_name, import_name)
+WHERE commit_date BETWEEN b AND e
+GROUP BY ALL HAVING shown_usage <> current_usage
+""",
+    """
+asked AS (
+  SELECT DISTINCT request_id, language_name, unnest(import_names) AS import_name, CAST(timezone('UTC', requested_at) AS DATE) AS asked,
+         coalesce(begin_date, coalesce(end_date, CAST(timezone('UTC', requested_at) AS DATE) - 1) - 7) AS b,
+         coalesce(end_date, CAST(timezone('UTC', requested_at) AS DATE) - 1) AS e
+  FROM trend_requests
+)
+""",
+)
+
 DUPLICATE_LINE_REPORT_SQL = """
 SELECT file_name, COUNT(*) AS lines, COUNT(DISTINCT value) AS distinct_lines,
        COUNT(*) - COUNT(DISTINCT value) AS repeated_lines

@@ -9,7 +9,9 @@ dot classes spelled out) and are used by the tests as oracles.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from importpulse.functions.extract import dump_date
 from importpulse.functions.languages import EXTENSIONS
 from importpulse.operators import extract as E
 from importpulse.operators import quality as Q
@@ -28,9 +30,13 @@ def run_repair_mongo_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_parse_commits(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed documents; how many lines of each dump file were dropped is stored as `dropped-lines-*`."""
-    Q.dropped_lines_per_file(dump_lines(spark, folder)).write.parquet(new_workspace(spark, "dropped-lines"))
-    lines = E.repair_mongo_json(E.scan_commit_dump(dump_lines(spark, folder)))
-    return E.files_kind(E.parse_commits(lines)).select("line_id", "commit_date", "files_kind")
+    docs = E.parse_documents(E.repair_mongo_json(dump_lines(spark, folder)))
+    path = new_workspace(spark, "checked-lines")
+    parsed = F.col("doc").isNotNull().alias("parsed")
+    E.files_kind(docs).select("line_id", "file_name", dump_date("file_name").alias("commit_date"), "files_kind", parsed).write.parquet(path)
+    checked = spark.read.parquet(path)
+    Q.dropped_lines_per_file(checked).write.parquet(new_workspace(spark, "dropped-lines"))
+    return checked.where("parsed").select("line_id", "commit_date", "files_kind")
 
 
 def run_explode_changed_files(spark: SparkSession, folder: str) -> DataFrame:

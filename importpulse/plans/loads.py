@@ -21,6 +21,7 @@ from importpulse.functions.extract import dump_date
 from importpulse.operators import adoption as A
 from importpulse.operators import extract as E
 from importpulse.operators import merge as M
+from importpulse.operators import quality as Q
 from importpulse.operators import requests as Rq
 from importpulse.operators import rollups as R
 from importpulse.sources import warehouse as W
@@ -208,12 +209,12 @@ def apply_late_batches(
     tagged = received.withColumn("batch_id", F.lit(batch_id))
     ids = [batch_id] if isinstance(batch_id, str) else [r.batch_id for r in tagged.select("batch_id").distinct().collect()]
     stored = W.read_stored(spark, warehouse, "received_commits")
-    replaced = stored.where(F.col("batch_id").isin(ids)).select("received_date", "batch_id", "commit_date").distinct().collect()
+    replaced = stored.where(F.col("batch_id").isin(ids)).select("commit_date", "received_date", "batch_id").distinct().collect()
     days = sorted({r.commit_date.isoformat() for r in replaced} | set(_dump_days(received)))
     if days:
         others = stored.where(~F.col("batch_id").isin(ids))
         serve_days(spark, warehouse, days, others.unionByName(tagged.select(others.columns)))
-        W.write_partitions(tagged, warehouse, "received_commits", {(r.received_date, r.batch_id) for r in replaced})
+        W.write_partitions(tagged, warehouse, "received_commits", [tuple(r) for r in replaced])
     return days
 
 
@@ -307,12 +308,24 @@ def store_rejected_requests(rejected: DataFrame, warehouse: str, checked_date: s
 
 
 def quarantined_per_file(spark: SparkSession, warehouse: str) -> DataFrame:
-    """How many lines each dump file has in quarantine."""
-    return (
-        W.read_stored(spark, warehouse, "quarantine")
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("quarantined_lines"))
-    )
+    """How many lines each dump file has in quarantine, by reason."""
+    return Q.quarantine_counts_per_file(W.read_stored(spark, warehouse, "quarantine"))
+
+
+def load_authored_batches(spark: SparkSession, dump_lines: DataFrame, warehouse: str) -> list[str]:
+    """Store each dump as a batch of usage by the days its commits were written; returns those days.
+
+    A dump that is loaded again replaces its earlier batch. Usage by commit day,
+    summed over all batches, is kept apart from the usage by dump day.
+    """
+    arrived = _dump_days(dump_lines.select(dump_date("file_name").alias("commit_date")))
+    left = _dump_days(W.read_days(spark, warehouse, "authored_batches", arrived))
+    usage = M.sum_by_key(E.authored_records(dump_lines), ["received_date", *KEY])
+    W.write_partitions(usage, warehouse, "authored_batches", [(d,) for d in arrived], sort_by=KEY)
+    days = sorted({*left, *_dump_days(W.read_days(spark, warehouse, "authored_batches", arrived))})
+    written = W.read_partitions(spark, warehouse, "authored_batches", "commit_date", [F.lit(d).cast("date") for d in days])
+    W.write_daily_partition(M.sum_by_key(written), warehouse, days, "authored_usage")
+    return days
 
 
 # ---------------------------------------------------------------------------
@@ -373,6 +386,13 @@ def run_merge_late_batches(spark: SparkSession, folder: str) -> DataFrame:
     return merge_late_batches(spark, _tables(spark, folder, "received_usage"), warehouse, F.expr(_ARRIVAL))
 
 
+def run_received_usage_from_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """The dumps as batches of usage by the day commits were written, so that late commits count on their own day."""
+    warehouse = new_workspace(spark, "authored")
+    load_authored_batches(spark, _tables(spark, folder, "dump_lines"), warehouse)
+    return W.read_stored(spark, warehouse, "authored_batches")
+
+
 def publish_served_usage(spark: SparkSession, folder: str) -> str:
     """A warehouse with one served usage table of history, dumps and late batches, and every day's summary and totals."""
     warehouse = new_workspace(spark, "served")
@@ -522,3 +542,18 @@ c AS (SELECT DISTINCT language_name, import_name FROM import_catalog),
 us AS (SELECT DISTINCT language_name, import_name FROM u)
 """,
 )
+
+RECEIVED_USAGE_FROM_DUMPS_SQL = with_extraction(
+    """
+SELECT r.commit_date AS received_date, CASE WHEN written THEN CAST(author_date[:10] AS DATE) ELSE r.commit_date END AS commit_date,
+       language_name, import_name, CAST(SUM(usage_count) AS BIGINT) AS usage_count
+FROM records r JOIN authored USING (line_id) GROUP BY ALL
+""",
+    """
+authored AS (
+  SELECT line_id, author_date, coalesce(regexp_full_match(author_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+                                        AND TRY_CAST(author_date[:19] AS TIMESTAMP) IS NOT NULL, FALSE) AS written
+  FROM (SELECT line_id, CASE WHEN json_type(doc, '$.commit.author.date') = 'VARCHAR' THEN json_extract_string(doc, '$.commit.author.date') END AS author_date FROM docs)
+)
+""",
+)

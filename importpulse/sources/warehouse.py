@@ -3,7 +3,7 @@
 Layout under a warehouse folder:
 
     loaded_usage/commit_date=D/             net usage of the dumps, as loaded
-    received_commits/received_date=R/batch_id=I/   late batches as they arrive
+    received_commits/commit_date=D/received_date=R/batch_id=I/   late batches as they arrive
     commits/commit_date=D/                  net usage as served: both of the above added up
     imports/batch=B/                        catalog pairs; B is the load day that
                                             added them, or "seed" for the start
@@ -11,6 +11,8 @@ Layout under a warehouse folder:
     daily_language_totals/commit_date=D/    net totals per language and day
     quarantine/file_name=F/                 dump lines that could not be parsed
     rejected_requests/checked_date=D/       dashboard requests that cannot be served
+    authored_batches/received_date=R/       net usage of a dump by the day its commits were written
+    authored_usage/commit_date=D/           the same, summed over all dumps
 
 Every write replaces whole partitions, so repeating a load gives the same
 tables instead of adding rows twice. A replaced day that comes out empty is
@@ -40,6 +42,7 @@ CATALOG_SEED = "seed"
 
 CATALOG_TABLE = T.StructType([*IMPORT_CATALOG.fields, T.StructField("batch", T.StringType())])
 RECEIVED_TABLE = T.StructType([*RECEIVED_USAGE.fields, T.StructField("batch_id", T.StringType())])
+AUTHORED_BATCHES = T.StructType([T.StructField("received_date", T.DateType()), *NET_USAGE.fields])
 QUARANTINE_TABLE = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
@@ -56,7 +59,9 @@ TABLES: dict[str, tuple[list[str], T.StructType]] = {
     "imports": (["batch"], CATALOG_TABLE),
     "daily_import_summary": (["summary_date"], IMPORT_SUMMARY),
     "daily_language_totals": (["commit_date"], LANGUAGE_TOTALS),
-    "received_commits": (["received_date", "batch_id"], RECEIVED_TABLE),
+    "received_commits": (["commit_date", "received_date", "batch_id"], RECEIVED_TABLE),
+    "authored_batches": (["received_date"], AUTHORED_BATCHES),
+    "authored_usage": (["commit_date"], NET_USAGE),
     "quarantine": (["file_name"], QUARANTINE_TABLE),
 }
 

@@ -1,6 +1,7 @@
 """Warehouse loads: reruns, backfills, empty days, late batches and streams."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -159,10 +160,10 @@ def test_days_get_few_files(spark, scratch):
 def test_quarantine_keeps_every_bad_line(spark, scratch):
     lines = small_dump(spark)
     bad = Q.quarantine_bad_lines(lines)
-    assert [(r.value, r.reason) for r in bad.collect()] == [("{cut off", "malformed_json")]
+    assert [(r.value, r.reason) for r in bad.collect()] == [("{cut off", "broken_json")]
     L.store_quarantine(bad, scratch, lines)
     counts = L.quarantined_per_file(spark, scratch).collect()
-    assert [(r.file_name, r.quarantined_lines) for r in counts] == [("commits_2024-03-03.json", 1)]
+    assert [(r.file_name, r.reason, r.lines) for r in counts] == [("commits_2024-03-03.json", "broken_json", 1)]
 
 
 def write_text_dumps(spark, lines, folder, days):
@@ -232,3 +233,19 @@ def test_registered_refresh_day_on_tables(spark):
     assert got.count() > 0
     assert got.columns == ["commit_date", "language_name", "import_name", "usage_count"]
     assert read_table(spark, folder, "dump_lines").count() > 0
+
+
+def test_authored_batches_replace_their_earlier_delivery(spark, scratch):
+    """A made-up dump is converted again: one commit has moved to another day, one has no real date."""
+
+    def converted(*dates):
+        rows = [(i, "commits_2024-03-05.json", i, json.dumps({"commit": {"author": {"date": d}}, "files": [{"filename": "a.py", "patch": "+import os"}]})) for i, d in enumerate(dates)]
+        return spark.createDataFrame(rows, "line_id long, file_name string, line_no long, value string")
+
+    def stored():
+        return {(r.commit_date.isoformat(), r.usage_count) for r in W.read_stored(spark, scratch, "authored_usage").collect()}
+
+    L.load_authored_batches(spark, converted("2024-03-01T10:00:00Z", "2024-03-02T10:00:00Z", "2024-02-30T10:00:00Z"), scratch)
+    assert stored() == {("2024-03-01", 1), ("2024-03-02", 1), ("2024-03-05", 1)}
+    L.load_authored_batches(spark, converted("2024-03-02T10:00:00Z", "2024-03-02T11:00:00Z"), scratch)
+    assert stored() == {("2024-03-02", 2)}

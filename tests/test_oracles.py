@@ -25,10 +25,12 @@ JOBS = {
     "checks": [
         "dump_quality_report", "duplicate_line_report", "commit_import_stats", "usage_by_extension",
         "validate_trend_requests", "requested_imports_popularity", "serve_trend_requests", "import_rule_coverage",
+        "quarantine_counts_per_file", "outdated_trend_answers",
     ],
     "loads": [
         "refresh_day", "backfill_days", "daily_rollups", "extend_import_catalog", "merge_late_batches", "publish_served_usage",
         "write_daily_partition", "rebuild_import_catalog", "repair_replayed_days", "serve_dashboard_panels",
+        "received_usage_from_dumps",
     ],
     "streams": [
         "ingest_new_dumps", "stream_language_totals", "stream_new_import_alerts", "stream_received_merge",
@@ -37,6 +39,7 @@ JOBS = {
         "import_lifetime_stats", "cumulative_usage", "moving_week_usage", "week_over_week_gainers",
         "import_usage_trend_slope",
     ],
+    "names": ["package_usage", "lookalike_imports"],
     "adoption": ["repository_import_inventory", "import_adoption_breadth"],
 }
 

@@ -68,3 +68,11 @@ def test_range_reports_read_only_their_dump_files(spark, job):
 
 def test_rank_changes_mine_the_dump_once(spark):
     assert "dump_lines" not in plan(U.run_daily_rank_changes(spark, data_dir("sf0.01")))
+
+
+def test_late_usage_is_found_by_commit_day(spark, scratch):
+    day = dt.date(2024, 3, 1)
+    late = spark.createDataFrame([(day, day, "Python", "a", 1, "b1")], W.RECEIVED_TABLE)
+    W.write_partitions(late, scratch, "received_commits")
+    text = plan(W.read_days(spark, scratch, "received_commits", [day]))
+    assert "commit_date" in re.search(r"PartitionFilters: \[([^\]]*)\]", text).group(1)

@@ -40,7 +40,7 @@ def test_quarantine_is_exactly_the_unparsed_lines(spark):
     assert sorted(r.line_id for r in bad.collect()) == sorted(
         r.line_id for r in every.join(parsed, "line_id", "left_anti").collect()
     )
-    assert {r.reason for r in bad.collect()} <= {"empty_line", "unrepaired_wrapper", "malformed_json"}
+    assert {r.reason for r in bad.collect()} <= {"empty_line", "unrepaired_wrapper", "broken_json"}
 
 
 def test_duplicate_lines_are_counted_per_file(spark):
