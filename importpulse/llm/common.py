@@ -49,11 +49,18 @@ def fold(doc_id: str | Column, folds: int) -> Column:
 
 
 def sample_per_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
-    """At most `per_class` (doc_id, label) rows of every label, those with the smallest id hashes."""
+    """At most `per_class` (doc_id, label) rows of every label, those with the smallest id hashes.
+
+    Hashes are spread evenly, so a class's size tells below which hash about twice
+    as many rows as needed lie. Only those are ranked.
+    """
     ensure_window_group_limit(rows.sparkSession, per_class)
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = rows.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", label)
-    return ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_class).drop("rank")
+    known = rows.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", label)
+    sizes = known.groupBy(label).agg(F.approx_count_distinct("doc_id").alias("size"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5  # from 0 to 1
+    near = known.join(sizes, label).where(place * F.col("size") <= 2 * per_class + 100).select("doc_id", label)
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_class).drop("rank")
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """License statements in documents, by ordered signature rules.
 
-A rule is a regular expression for one way to name one license, with a priority
-and a keyword. Only documents that hold a keyword are searched, and only for its
+A rule is a regular expression for one way to name one license, or for a sentence
+of its text, with a priority and a keyword. Only documents that hold a keyword are searched, and only for its
 rules. Where matches overlap, one that lies inside another match of the same or
 a higher priority is suppressed, so "GNU Lesser General Public License" isn't
 also reported as the GPL. All of it is built-in functions on single rows, so
@@ -22,7 +22,7 @@ GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 # Every text that a rule or phrase can match holds one of these; the rest is never searched.
-GATE = r"(?i)licen[cs]|proprietary|commons|general|rights|cc0|cc[^0-9A-Za-z]+by|affero|attribution|bsd"
+GATE = r"(?i)licen[cs]|proprietary|commons|general|rights|cc0|cc[^0-9A-Za-z]+by|affero|attribution|bsd|permi(?:ssion|tted)|liable|unencumbered|endorse|advertising"
 
 # Label; SPDX identifier; name as a pattern (a space stands for any white space); keyword.
 LICENSES = [
@@ -67,6 +67,21 @@ LICENSES = [
     ("cc-by-nd", r"CC-BY-ND-[1-4]\.[05]", r"(?:CC[ -]BY[ -]ND|Creative Commons Attribution-NoDerivatives)", "cc|commons"),
     ("proprietary", r"LicenseRef-Proprietary", r"proprietary and confidential", "proprietary"),
 ]
+# Label; a sentence that only this license's text holds, as a pattern; keyword.
+SENTENCES = [
+    ("mit", r"Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "permission"),
+    ("bsl-1.0", r"Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation", "permission"),
+    ("isc", r"Permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted, provided that", "permission"),
+    ("0bsd", r"Permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted\.", "permission"),
+    ("bsd", r"Redistribution and use in source and binary forms, with or without modification, are permitted provided that", "permitted"),
+    ("bsd-3-clause", r"may be used to endorse or promote products derived from this software without specific prior written permission", "endorse"),
+    ("bsd-4-clause", r"All advertising materials mentioning features or use of this software must display the following acknowledge?ment", "advertising"),
+    ("zlib", r"In no event will the authors be held liable for any damages arising from the use of this software", "liable"),
+    ("unlicense", r"This is free and unencumbered software released into the public domain", "unencumbered"),
+    ("cc0-1.0", r"has waived all copyright and related or neighbou?ring rights", "waived"),
+]
+# Priority and trust of a sentence, and what may stand between its words where it is a comment in code.
+SENTENCE_RANK, SENTENCE_GAP = (2, 0.9), r"[\s*#/;]{1,20}"
 # Ways to state a license: priority (1 is highest), trust, pattern with {id} or {name}.
 FORMS = [
     (1, 1.0, r"SPDX-License-Identifier: ?{id}"),
@@ -81,12 +96,14 @@ _FOUND = "array<struct<start:int,end:int,priority:int,label:string,trust:double>
 
 
 def rules() -> list[tuple[str, int, float, str, list[str]]]:
-    """(label, priority, trust, pattern, keywords) of every license in every form."""
+    """(label, priority, trust, pattern, keywords) of every license in every form, and of every sentence."""
     found = []
     for label, spdx, name, keywords in LICENSES:
         for priority, trust, form in FORMS:
             body = form.replace("{id}", f"(?:{spdx})").replace("{name}", f"(?:{name})").replace(" ", r"\s{1,20}").replace(r"\s{1,20}?", r"\s{0,20}")
             found.append((label, priority, trust, f"(?i)(?<!{LETTER}){body}(?!{LETTER})", keywords.split("|")))
+    for label, sentence, keyword in SENTENCES:
+        found.append((label, *SENTENCE_RANK, f"(?i)(?<!{LETTER}){sentence.replace(' ', SENTENCE_GAP)}(?!{LETTER})", [keyword]))
     return found
 
 

@@ -67,16 +67,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = SEED) -> DataFr
     total = goals.agg(F.sum("weight").alias("weights"), F.sum("n").alias("rows")).first()
     rate = F.col("weight") / F.lit(total.weights or 1.0) * F.lit(total.rows or 0) / F.col("n")
     rates = small(goals.select("goal", rate.alias("rate")), 100_000)
-    times = repetitions(F.col("rate"), seed, "doc_id", F.coalesce(F.length("text"), F.lit(0)))
+    times = repetitions(F.col("rate"), seed, "row.doc_id", F.coalesce(F.length("row.text"), F.lit(0)))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))  # so that no column clashes
     repeated = (
-        docs.join(rates, F.col("source").eqNullSafe(F.col("goal")))
-        .withColumn("times", times)
+        rows.join(rates, F.col("row.source").eqNullSafe(F.col("goal")))
+        .select("row", times.alias("times"))
         .where("times > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
-        .withColumn("place", F.xxhash64(F.lit(seed + 1), "doc_id", "copy"))
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
+        .withColumn("place", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy"))
     )
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return repeated.repartition(partitions, "place").sortWithinPartitions("place").select(*(c for c in docs.columns if c != "copy"), "copy")
+    return repeated.repartition(partitions, "place").sortWithinPartitions("place").select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "copy"), "copy")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

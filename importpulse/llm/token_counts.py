@@ -1,9 +1,10 @@
 """Token counts of whole documents, exactly as a tokenizer file defines them.
 
 A huge text is encoded in overlapping chunks with token offsets. Inside the
-overlap of two chunks the counts are spliced at a boundary that is stable: white
-space, which the pre-tokenizer never matches across, where both encodings begin
-the same tokens. If an overlap has none, it is widened.
+overlap of two chunks the counts are spliced at a boundary that is stable: the end
+of white space, or of letters before a digit or sign, which the pre-tokenizer
+never matches across, where both encodings begin the same tokens. If an overlap
+has none, it is widened, and then the chunk is doubled.
 
 The words of ordinary texts recur constantly, so each worker remembers their
 counts. White space separates them in any text, which makes the sum exact.
@@ -29,6 +30,8 @@ REMEMBERED = 500_000
 LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # str.split() takes these for white space; tokenizers don't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# Places where a piece of the pre-tokenizer ends whatever stands before.
+_BREAK = re.compile(r"\s+(?=\S)|(?<=[^\W\d_])(?=\d|[^\w\s])")
 _WORD = re.compile(r"([^\W\d_]+)([.,;:!?)]*)")
 
 
@@ -42,7 +45,8 @@ class TokenCounter:
         self.tokenizer.no_padding()
         self.chunk, self.overlap = chunk, overlap
         steps = (json.loads(definition).get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
-        self.by_word = steps[0].get("pattern") == {"Regex": LETTER_RUNS}
+        normal = (json.loads(definition).get("normalizer") or {}).get("normalizers") or []
+        self.by_word = steps[0].get("pattern") == {"Regex": LETTER_RUNS} and [step["type"] for step in normal] == ["NFC", "Replace", "Lowercase"]
         self.bytes = self._byte_letters()
         self.counts: dict[str, int] = {}
 
@@ -93,7 +97,7 @@ class TokenCounter:
             while True:
                 back = end - overlap
                 if back <= max(start, skip):  # no stable boundary: take a longer chunk
-                    end = min(end + self.chunk, len(text))
+                    end = min(2 * end - start, len(text))
                     offsets, overlap = self._encode(text[start:end]).offsets, self.overlap
                     if end == len(text):
                         return total + sum(start + a >= skip for a, _ in offsets)
@@ -106,15 +110,15 @@ class TokenCounter:
             start, skip = back, cut
 
     def _boundary(self, text: str, back: int, end: int, starts: set[int]) -> int | None:
-        """A position in text[back:end] after white space from which both encodings agree.
+        """A position in text[back:end] at a break from which both encodings agree.
 
-        The first and the last word of the overlap may be cut, so they don't count.
+        What stands before the first and after the last break may be cut, so it doesn't count.
         """
-        spaces = [m.end() for m in re.finditer(r"\s+(?=\S)", text[back:end])]
-        if len(spaces) < 2:
+        breaks = [m.end() for m in _BREAK.finditer(text[back:end])]
+        if len(breaks) < 2:
             return None
         again = {back + a for a, _ in self._encode(text[back:end]).offsets}
-        low, high = back + spaces[0], back + spaces[-1]
+        low, high = back + breaks[0], back + breaks[-1]
         agreed = {a for a in again if low <= a < high} == {a for a in starts if low <= a < high}
         return low if agreed and low in again else None
 

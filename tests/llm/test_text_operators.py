@@ -186,6 +186,19 @@ def test_every_license_rule_is_reached(spark):
     assert [row for i, row in enumerate(rows) if (i, row[0]) not in found] == []
 
 
+def test_licenses_are_known_by_their_texts(spark):
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated documentation files (the Software), to deal",
+        "bsd": "Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above",
+        "0bsd": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "": "With permission of the authors, who are not liable, copies were permitted.",
+    }
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(texts.items())], "doc_id long, label string, text string")
+    assert {r.doc_id: r.labels for r in license_scan.license_digest(table).collect()} == dict(enumerate(texts))
+
+
 def test_fingerprints(docs, none):
     rows = {r.doc_id: r for r in sketches.fingerprints(docs).collect()}
     assert rows[1].fingerprint == rows[2].fingerprint != rows[7].fingerprint
@@ -209,6 +222,21 @@ def test_mixture_follows_the_weights(spark, none):
     assert source_mixing.mix_sources(none, weights).count() == 0
 
 
+def test_mixing_keeps_other_columns(spark):
+    rows = spark.range(200).selectExpr("id doc_id", "cast(id as string) text", "if(id % 9 = 0, null, 's') source", "-id times", "-id place", "-id rate", "-id goal", "-id row", "-id n")
+    mixed = source_mixing.mix_sources(rows, source_mixing.size_weights(rows))
+    assert mixed.columns == [*rows.columns, "copy"] and mixed.where("source is null").count() > 0
+    assert mixed.where("times + doc_id <> 0 or place <> times or rate <> times or goal <> times or row <> times or n <> times").count() == 0
+
+
+def test_samples_hold_the_smallest_hashes_of_each_class(spark):
+    rows = spark.range(30_000).selectExpr("id doc_id", "if(id % 100 = 0, 'rare', 'common') label")
+    hashed = rows.select("label", "doc_id", F.xxhash64("doc_id").alias("h")).collect()
+    for label in ("rare", "common"):
+        want = {i for _, i in sorted((r.h, r.doc_id) for r in hashed if r.label == label)[:500]}
+        assert {r.doc_id for r in sample_per_class(rows, "label", 500).where(F.col("label") == label).collect()} == want
+
+
 def test_large_means_are_drawn_whole(spark):
     counts = spark.range(400).select(source_mixing.repetitions(F.lit(2000.0), 1, "id").alias("n"))
     mean, spread = counts.agg(F.avg("n"), F.stddev("n")).first()
@@ -273,6 +301,6 @@ def test_token_counts_equal_the_tokenizer():
     with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
     counter, short = TokenCounter(definition), TokenCounter(definition, chunk=120, overlap=8)
-    for text in [LONG, "x" * 900, "It's é ß İ 12a <|endoftext|>, don't!! " * 30, "a\x1cb   c", "", " ", "中文 字符。" * 90]:
+    for text in [LONG, "x" * 900, "It's é ß İ 12a <|endoftext|>, don't!! " * 30, "a\x1cb   c", "", " ", "中文 字符。" * 90, "中文字符，没有空格。" * 90, "aGVsbG8/d29ybGQ+Zm9v" * 60, "e\u0301a\u0308<|endoftext|>b2" * 70]:
         expected = len(counter.tokenizer.encode(text, add_special_tokens=False))
         assert counter.count(text) == short.count(text) == expected
