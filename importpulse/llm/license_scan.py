@@ -21,8 +21,8 @@ GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Phrases that are counted at every place, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Every text that a rule or phrase can match holds one of these; the rest is never searched.
-GATE = r"(?i)licen[cs]|proprietary|commons|general|rights|cc0|cc[^0-9A-Za-z]+by|affero|attribution|bsd|permi(?:ssion|tted)|liable|unencumbered|endorse|advertising"
+# Every text that a rule or phrase can match holds one of these, whatever the case; the rest is never searched.
+SIGNS = ("licens", "licenc", "proprietary", "commons", "general", "rights", "cc0", "affero", "attribution", "bsd", "permission", "permitted", "liable", "unencumbered", "endorse", "advertising")
 
 # Label; SPDX identifier; name as a pattern (a space stands for any white space); keyword.
 LICENSES = [
@@ -111,6 +111,19 @@ def _phrase(phrase: str) -> str:
     return f"(?i)(?<!{LETTER}){GAP.join(phrase.split())}(?!{LETTER})"
 
 
+def _worth_a_search(text: Column) -> Column:
+    """Whether `text` holds one of SIGNS, or "cc" and "by" as neighbouring words."""
+
+    def holds_sign(lowered: Column) -> Column:
+        found = lowered.contains(SIGNS[0])
+        for sign in SIGNS[1:]:
+            found |= lowered.contains(sign)
+        return found | (lowered.contains("cc") & lowered.rlike("cc[^0-9a-z]+by"))
+
+    # The one-element array makes Spark lower-case the text once, not once per sign.
+    return F.exists(F.array(F.lower(text)), holds_sign)
+
+
 def count_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"{LETTER}+"))
 
@@ -122,7 +135,7 @@ def detections(text: Column) -> Column:
     """
     all_rules = rules()
     keywords = sorted({k for rule in all_rules for k in rule[4]}, key=lambda k: (-len(k), k))
-    text = F.when(text.rlike(GATE), text)
+    text = F.when(_worth_a_search(text), text)
     found_words = F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?i)(?<!{LETTER})({'|'.join(keywords)})"), F.lit(1))), lambda k: F.lower(k))
     table = F.array(*(F.struct(F.lit(label).alias("label"), F.lit(priority).alias("priority"), F.lit(trust).alias("trust"), F.lit(pattern).alias("pattern"), F.array(*map(F.lit, words)).alias("words")) for label, priority, trust, pattern, words in all_rules))
 
@@ -174,7 +187,7 @@ def license_digest(docs: DataFrame) -> DataFrame:
     at least 0.5 if a base phrase occurs, and 0 without either.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.select("doc_id", count_words(F.col("text")).cast("long").alias("n_words"), F.when(F.col("text").rlike(GATE), F.col("text")).alias("named"))
+    rows = rows.select("doc_id", count_words(F.col("text")).cast("long").alias("n_words"), F.when(_worth_a_search(F.col("text")), F.col("text")).alias("named"))
     rows = rows.withColumn("found", F.when(F.col("named").isNotNull(), detections(F.col("named"))))
     firsts, lasts, counts, labels = [], [], [], []
     for phrase, label in PHRASES.items():
