@@ -6,6 +6,10 @@ and the documents are read at every word. SHAPES are chosen so that any stretch
 of nine or more words of which ALIKE are the same holds at least one seed,
 wherever the replaced words stand. Around a hit, the words of both texts are
 compared at that alignment.
+
+The seeds of a small benchmark are sent to every task. Those of a large one are
+joined by a shuffle, after a Bloom filter has set apart the document seeds that
+the benchmark lacks.
 """
 
 from __future__ import annotations
@@ -13,13 +17,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from importpulse.llm.common import read, small, stored
+from importpulse.llm.common import BROADCAST_ROWS, read, small, stored
 
 # 1: the word counts; 0: it may differ.
 SHAPES = ("1111", "11101", "111001", "1110001", "11100001", "11011", "110101", "1101001", "110011", "10111", "101101", "1011001", "101011", "100111", "1000111")
-SHORTEST = 9  # words of the shortest item that is sought
+SHORTEST = 4  # words of the shortest item that is sought: shorter ones are everyday phrases
+TOLERANT = 9  # words of the shortest item of which some may differ
 STRETCH = 13  # words of the shortest part that gives a longer item away
 ALIKE = 0.6
+ITEM_WORDS = 2_000_000  # words of all items that every executor can hold in memory
+# The Bloom filter has at most 2 ** FILTER_BITS numbers of 64 bits (128 MB), sent in rows of ROW numbers.
+FILTER_BITS, ROW = 24, 1024
 
 
 def words(text: str | Column) -> Column:
@@ -42,6 +50,22 @@ def _seeds(texts: DataFrame, key: str) -> DataFrame:
     return starts.where(F.col("start") + F.col("at.d") < F.size("words")).select(key, "start", F.xxhash64("at.b", "at.c", "at.d", *held).alias("seed"))
 
 
+def _known_seeds(seeds: DataFrame, index: DataFrame, n_index: int) -> DataFrame:
+    """The rows of `seeds` whose seed is in `index`, and about one in a hundred of the others.
+
+    A seed sets three bits of one number of the filter, which has a number for
+    every four of the `n_index` seeds, up to its largest size.
+    """
+    bits = min(max((n_index // 4).bit_length(), ROW.bit_length()), FILTER_BITS)
+    place = F.shiftrightunsigned("seed", 64 - bits)
+    mask = F.expr("(1L << int(seed & 63)) | (1L << int((seed >> 6) & 63)) | (1L << int((seed >> 12) & 63))")
+    empty = index.sparkSession.range(1 << bits).select(F.col("id").alias("place"), F.lit(0).cast("long").alias("mask"))
+    numbers = index.select(place.alias("place"), mask.alias("mask")).unionByName(empty).groupBy("place").agg(F.bit_or("mask").alias("mask"))
+    rows = numbers.groupBy(F.floor(F.col("place") / ROW).alias("row")).agg(F.sort_array(F.collect_list(F.struct("place", "mask")))["mask"].alias("masks"))
+    held = F.get("masks", F.pmod(place, F.lit(ROW)).cast("int"))
+    return seeds.join(F.broadcast(rows), (F.floor(place / ROW) == F.col("row")) & (held.bitwiseAND(mask) == mask), "left_semi")
+
+
 def _overlap(same: Column, size: Column, alike: float) -> Column:
     """(n_matched, share) of the whole item if enough of it is the same, else of its longest part that is; null without one.
 
@@ -57,7 +81,7 @@ def _overlap(same: Column, size: Column, alike: float) -> Column:
         return F.array_max(F.filter(ends, lambda p: (p["length"] >= STRETCH) & (p["share"] >= alike)))
 
     whole = part(F.size(same), size)
-    return F.when(whole["share"] >= alike, whole).when(F.size(same) >= alike * STRETCH, F.array_max(F.transform(same, longest_from)))
+    return F.when(whole["share"] >= F.when(size < TOLERANT, 1.0).otherwise(alike), whole).when(F.size(same) >= alike * STRETCH, F.array_max(F.transform(same, longest_from)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, alike: float = ALIKE) -> DataFrame:
@@ -67,14 +91,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, alike: float = ALIKE) -> D
     alignment, or of a part of at least STRETCH words; n_matched and share tell
     how many words of the item or part are the same. start_word is where the item
     begins at the best alignment, and negative if its beginning is cut off. Items
-    of fewer than SHORTEST words and null or empty texts match nothing. Documents
-    without doc_id aren't searched.
+    of fewer than TOLERANT words are found word for word; those of fewer than
+    SHORTEST words and null or empty texts match nothing. Documents without doc_id
+    aren't searched.
     """
     items = stored(benchmark.select("item_id", _hashed("text").alias("words")).where(F.size("words") >= SHORTEST).distinct(), "items")
     index = _seeds(items.select(F.struct("item_id", F.size("words").alias("size")).alias("item"), "words"), "item")
     index = index.select("item", F.col("start").alias("item_start"), "seed")
     texts = docs.where("doc_id is not null").select("doc_id", _hashed("text").alias("words"))
-    hits = _seeds(texts, "doc_id").join(small(index), "seed").select("doc_id", "item.item_id", "item.size", (F.col("start") - F.col("item_start")).alias("start_word"))
+    n_words = items.agg(F.sum(F.size("words"))).first()[0] or 0
+    seeds, n_index = _seeds(texts, "doc_id"), n_words * len(SHAPES)
+    if n_index <= BROADCAST_ROWS:
+        index = F.broadcast(index)
+    else:
+        index = stored(index, "benchmark-seeds")
+        seeds = _known_seeds(seeds, index, n_index)
+    hits = seeds.join(index, "seed").select("doc_id", "item.item_id", "item.size", (F.col("start") - F.col("item_start")).alias("start_word"))
     hits = stored(hits.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "size", "start_word")).alias("hits")), "hits")
 
     # Only the words beside the item go on, so a long document isn't copied for each of its hits.
@@ -84,7 +116,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, alike: float = ALIKE) -> D
     near = near.select("doc_id", "hit.item_id", "hit.size", "hit.start_word", before.alias("before"), beside.alias("beside"))
     item = items.select("item_id", F.col("words").alias("item"), F.size("words").alias("size"))
     same = F.filter(F.sequence(F.lit(0), F.col("size") - 1), lambda i: F.get("beside", i + F.col("before")) == F.get("item", i))
-    compared = near.join(small(item, 50_000), ["item_id", "size"]).select("doc_id", "item_id", "size", "start_word", same.alias("same"))
+    compared = near.join(F.broadcast(item) if n_words <= ITEM_WORDS else item, ["item_id", "size"]).select("doc_id", "item_id", "size", "start_word", same.alias("same"))
     checked = compared.select("doc_id", "item_id", "start_word", _overlap(F.col("same"), F.col("size"), alike).alias("o")).where("o is not null")
     best = F.max(F.struct("o.n_matched", "o.share", (-F.col("start_word")).alias("before"))).alias("best")
     return checked.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-F.col("best.before")).alias("start_word"), "best.n_matched", "best.share")

@@ -156,6 +156,32 @@ def test_leaks_with_few_or_scattered_replaced_words(spark):
     assert found == {(0, 1): (40, 15)} | {(k + 1, 1): (k, 10) for k in range(4)} | {(5, 2): (30, 35), (6, 2): (40, 30)}
 
 
+def test_short_leaks_are_found_word_for_word(spark):
+    around = words(31, 40)
+    texts = [[*around, *"what is the capital of France".split()], [*around, *"what is the capital of Spain".split()], ["the", "capital", "of"], []]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = [(1, "What is the capital of France?"), (2, "the capital of"), (3, "is the capital of")]
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.start_word) for r in found} == {(0, 1, 40), (0, 3, 41), (1, 3, 41)}
+
+
+def test_large_benchmark_gives_the_same_leaks(spark, monkeypatch):
+    """Beyond the size that is sent to every task, few seeds that the benchmark lacks are shuffled, and no leak is lost."""
+    items = [words(100 + i, 20 + i) for i in range(60)]
+    texts = [[*words(300 + i, 50), *item[: 15 + i % 9], *words(400 + i, 50)] for i, item in enumerate(items)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    want = sorted(decontamination.find_leaks(docs, benchmark).collect())
+    assert {r.doc_id for r in want} == set(range(60))
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 10)
+    assert sorted(decontamination.find_leaks(docs, benchmark).collect()) == want
+
+    index = spark.range(100_000).select(F.xxhash64("id").alias("seed"))
+    others = spark.range(100_000, 200_000).select(F.xxhash64("id").alias("seed"))
+    assert decontamination._known_seeds(index, index, 100_000).count() == 100_000
+    assert decontamination._known_seeds(others, index, 100_000).count() < 3000
+
+
 def test_license_digest(docs, none):
     row = license_scan.license_digest(docs.where("doc_id = 9")).first()
     assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels, row.labels) == (7, 2, 2, 5, "cc-by", "cc-by,mit")
