@@ -8,8 +8,11 @@ reports are then one small aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +54,46 @@ def quarantine_counts_per_file(bad_lines: DataFrame) -> DataFrame:
     return counts.select("file_name", "reason", X.dump_date("file_name").alias("commit_date"), "lines")
 
 
+# JSON type of each Python type that the JSON reader returns.
+_JSON_TYPES = {list: "array", dict: "object", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
+
+
+def json_values(document: str) -> Counter[tuple[str, str]]:
+    """How many values of each (path, type) a JSON document holds, at any depth, itself included."""
+    found, open_ = Counter(), [("", json.loads(document))]
+    while open_:
+        path, value = open_.pop()
+        found[path, _JSON_TYPES[type(value)]] += 1
+        if isinstance(value, list):
+            open_ += [(f"{path}[]", element) for element in value]
+        elif isinstance(value, dict):
+            open_ += [(f"{path}.{name}" if path else name, member) for name, member in value.items()]
+    return found
+
+
+def dump_field_profile(dump_lines: DataFrame) -> DataFrame:
+    """Documents and values of every path and JSON type, per dump day.
+
+    The path of a patch is `files[].patch`. Documents may nest to any depth, which
+    no built-in function walks in one pass, so Python reads them. Each batch sends
+    on only its counts, however many documents it has.
+    """
+    docs = dump_lines.select(X.dump_date("file_name").alias("commit_date"), X.parse_document(X.repair_mongo_json("value")).alias("doc"))
+    docs = docs.where(F.col("doc").isNotNull()).select("commit_date", F.to_json("doc").alias("doc"))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            documents, values = Counter(), Counter()
+            for day, doc in zip(batch.commit_date, batch.doc, strict=True):
+                for (path, kind), n in json_values(doc).items():
+                    documents[day, path, kind] += 1
+                    values[day, path, kind] += n
+            yield pd.DataFrame([(*key, n, values[key]) for key, n in documents.items()], columns=["commit_date", "path", "json_type", "documents", "occurrences"])
+
+    counts = docs.mapInPandas(count, "commit_date date, path string, json_type string, documents long, occurrences long")
+    return counts.groupBy("commit_date", "path", "json_type").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
+
+
 def line_stats(
     dump_lines: DataFrame, patterns: Mapping[str, Sequence[str]] = IMPORT_PATTERNS
 ) -> DataFrame:

@@ -41,6 +41,11 @@ def run_dump_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return Q.dump_quality_report(dump_lines(spark, folder))
 
 
+def run_dump_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and types of each day's commit documents, since imports vanish when one changes."""
+    return Q.dump_field_profile(dump_lines(spark, folder))
+
+
 def run_duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
     return Q.duplicate_line_report(dump_lines(spark, folder))
 
@@ -136,6 +141,25 @@ asked AS (
 """,
 )
 
+DUMP_FIELD_PROFILE_SQL = with_extraction("""
+SELECT commit_date, path, json_type, COUNT(DISTINCT line_id) AS documents, COUNT(*) AS occurrences
+FROM (
+  WITH RECURSIVE nodes(line_id, commit_date, path, kind, value) AS (
+    SELECT line_id, commit_date, '', json_type(doc), doc FROM docs
+    UNION ALL
+    SELECT n.line_id, n.commit_date,
+           CASE WHEN n.kind = 'ARRAY' THEN n.path || '[]' WHEN n.path = '' THEN e.key ELSE n.path || '.' || e.key END,
+           e.type, e.value
+    FROM nodes n, json_each(n.value) e
+    WHERE n.kind IN ('ARRAY', 'OBJECT')
+  )
+  SELECT line_id, commit_date, path,
+         CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('ARRAY', 'OBJECT', 'BOOLEAN', 'NULL') THEN lower(kind) ELSE 'number' END AS json_type
+  FROM nodes
+)
+GROUP BY ALL
+""")
+
 DUPLICATE_LINE_REPORT_SQL = """
 SELECT file_name, COUNT(*) AS lines, COUNT(DISTINCT value) AS distinct_lines,
        COUNT(*) - COUNT(DISTINCT value) AS repeated_lines

@@ -25,7 +25,7 @@ JOBS = {
     "checks": [
         "dump_quality_report", "duplicate_line_report", "commit_import_stats", "usage_by_extension",
         "validate_trend_requests", "requested_imports_popularity", "serve_trend_requests", "import_rule_coverage",
-        "quarantine_counts_per_file", "outdated_trend_answers",
+        "quarantine_counts_per_file", "outdated_trend_answers", "dump_field_profile",
     ],
     "loads": [
         "refresh_day", "backfill_days", "daily_rollups", "extend_import_catalog", "merge_late_batches", "publish_served_usage",
