@@ -8,8 +8,9 @@ bytes tell where they end. What lies between two cuts is a group, and every
 token of A in it is linked with every token of B in it.
 
 No token of either vocabulary crosses from a word into the white space after
-it, so both encodings of a text are those of its words, one after the other. A
-worker remembers the words it has aligned.
+it, so both encodings of a text are those of its words, one after the other. Nor
+does one cross from a letter into a sign after it, which splits new words into
+parts that are often known. A worker remembers the words and parts it has aligned.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ from importpulse.llm.token_counts import TokenCounter
 REMEMBERED = 300_000
 LONGEST_REMEMBERED = 64
 _WORD = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
+_PART = re.compile(r"(?<=[A-Za-z])(?=[!-/:-@\[-^`{-~])|(?<=[!-~])(?=\n.)", re.DOTALL)
+# Stands before a part that begins inside a word, because an encoded text begins with a space.
+_LEAD = " a"
 # An id pair is stored as one number: the id of A above these bits, that of B in them.
 ID_BITS = 24
 
@@ -68,6 +72,8 @@ class TokenAligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         splits = (definition.get("pre_tokenizer") or {}).get("use_regex", False)
         self.by_word = splits and not any("▁" in p.lstrip("▁") for p in pieces)
+        spelled = [p for i, p in enumerate(pieces) if not (self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i))]
+        self.by_part = self.by_word and not any(_PART.search(p) or "\n" in p for p in spelled)
         self.recent: dict[str, Aligned | None] = {}
         self.earlier: dict[str, Aligned | None] = {}
 
@@ -81,6 +87,20 @@ class TokenAligner:
     def _known(self, pieces: set[str]) -> dict[str, Aligned | None]:
         if len(self.recent) > REMEMBERED:
             self.earlier, self.recent = self.recent, {}
+        known, new = self._remembered(pieces)
+        parts = {piece: _PART.split(piece) if self.by_part else [piece] for piece in new}
+        of_part, new = self._remembered({part for some in parts.values() for part in some})
+        # New parts are encoded together, except the ends of texts that end with white space.
+        alone = [part for part in new if part[-1].isspace()] if self.by_word else new
+        joined = [part for part in new if not part[-1].isspace()] if self.by_word else []
+        for some in [*([part] for part in alone), *(joined[at : at + 1000] for at in range(0, len(joined), 1000))]:
+            of_part.update(zip(some, self._aligned(some), strict=True))
+        known.update((piece, of_part[some[0]] if len(some) == 1 else _joined([of_part[part] for part in some])) for piece, some in parts.items())
+        self.recent.update((piece, found[piece]) for found, some in ((of_part, new), (known, parts)) for piece in some if len(piece) <= LONGEST_REMEMBERED)
+        return known
+
+    def _remembered(self, pieces: set[str]) -> tuple[dict[str, Aligned | None], list[str]]:
+        """The pieces aligned before, and the others."""
         known, new = {}, []
         for piece in pieces:
             if piece in self.recent:
@@ -89,19 +109,12 @@ class TokenAligner:
                 known[piece] = self.recent[piece] = self.earlier[piece]
             else:
                 new.append(piece)
-        # New words are encoded together, except the ends of texts that end with white space.
-        alone = [piece for piece in new if piece[-1].isspace()] if self.by_word else new
-        joined = [piece for piece in new if not piece[-1].isspace()] if self.by_word else []
-        for some in [*([piece] for piece in alone), *(joined[at : at + 1000] for at in range(0, len(joined), 1000))]:
-            for piece, aligned in zip(some, self._aligned(some), strict=True):
-                known[piece] = aligned
-                if len(piece) <= LONGEST_REMEMBERED:
-                    self.recent[piece] = aligned
-        return known
+        return known, new
 
     def _aligned(self, pieces: list[str]) -> list[Aligned | None]:
         """The pieces aligned one by one; None where the tokens don't spell a piece."""
-        text = "".join(pieces)
+        led = [part for piece in pieces for part in ((piece,) if piece[0] == " " else (_LEAD, piece))]
+        text = "".join(led)
         data = text.encode("utf-8", "replace")
         a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
         spans = np.array([number for token in b for number in (token.id, token.begin, token.end)]).reshape(-1, 3)
@@ -122,12 +135,12 @@ class TokenAligner:
             cuts = self._refined(cuts, a_ids, b_ids)
         cuts = np.concatenate([cuts, [(len(a_ids), len(b_ids))]])
         begins = a_spans[cuts[:-1, 0], 0]
-        firsts = np.append(np.searchsorted(begins, at[np.cumsum([0, *map(len, pieces[:-1])])]), len(begins))
+        firsts = np.append(np.searchsorted(begins, at[np.cumsum([0, *map(len, led[:-1])])]), len(begins))
         groups, links, ends = self._groups(cuts, a_ids, b_ids)
         found = []
         for g, h, (n_a, n_b), low, high in zip(firsts.tolist(), firsts[1:].tolist(), np.diff(cuts[firsts], axis=0).tolist(), ends[firsts].tolist(), ends[firsts[1:]].tolist()):
             found.append(Aligned(n_a, n_b, ";".join(groups[g:h]), links[low:high].tobytes()))
-        return found
+        return found if len(led) == len(pieces) else [aligned for aligned, follower in zip(found, [*led[1:], " "]) if follower[0] == " "]
 
     def _refined(self, cuts: np.ndarray, a_ids: list[int], b_ids: list[int]) -> np.ndarray:
         """`cuts` and those inside characters, found by the decoded bytes of the tokens between them."""
@@ -164,6 +177,13 @@ class TokenAligner:
         return groups, links, ends
 
 
+def _joined(parts: list[Aligned | None]) -> Aligned | None:
+    if None in parts:
+        return None
+    n_a, n_b, groups, links = zip(*parts)
+    return Aligned(sum(n_a), sum(n_b), ";".join(groups), b"".join(links))
+
+
 def _whole_starts(spans: np.ndarray) -> np.ndarray:
     """Numbers of the tokens that begin a place of their own, which no token before them reaches into."""
     reached = np.concatenate([[0], np.maximum.accumulate(spans[:-1, 1])])

@@ -165,3 +165,18 @@ def test_alignment_equals_brute_force(spark, vocabularies, monkeypatch):
     support = token_alignment.link_support(aligned, token_alignment.link_counts(aligned), rows=10).collect()
     assert {r.row: (r.n_best, r.count_sum) for r in support} == {i: e[4:] for i, e in expected.items() if e[0]}
     assert token_alignment.alignment_digest(table.limit(0), *vocabularies).count() == 0
+
+
+def test_alignment_by_parts_equals_whole_texts(vocabularies):
+    """Random strings of letters, signs, white space and rare characters, made up for the test."""
+    from importpulse.llm.token_alignment import TokenAligner
+
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("ab Ze.,'t!_\n\n  \r\t²é́ñ1$-≮😀語 ", k=draw.randint(1, 60))) for _ in range(1500)]
+    by_part, whole = TokenAligner(*vocabularies), TokenAligner(*vocabularies)
+    assert by_part.by_part
+    whole.by_word = whole.by_part = False
+    for ours, theirs in zip(by_part.align(texts), whole.align(texts), strict=True):
+        assert ";".join(p.groups for p in ours) == ";".join(p.groups for p in theirs)
+        assert (sum(p.n_a for p in ours), sum(p.n_b for p in ours)) == (sum(p.n_a for p in theirs), sum(p.n_b for p in theirs))
+        assert b"".join(p.links for p in ours) == b"".join(p.links for p in theirs)
