@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from importpulse.sources.tables import PAIR
@@ -27,57 +27,30 @@ def package_usage(usage: DataFrame) -> DataFrame:
     )
 
 
-def _slips(name: Column) -> Column:
-    """One text for each way to replace a character of `name` or to swap two neighbours.
-
-    Names that share such a text are one slip apart, and no others: it holds the
-    place of the slip, and the characters around it.
-    """
-    n = F.char_length(name)
-
-    def around(i: Column, width: int) -> tuple[Column, Column]:
-        return F.substring(name, F.lit(1), i - 1), F.substring(name, i + width, n)
-
-    def replaced(i: Column) -> Column:
-        before, after = around(i, 1)
-        return F.concat(F.lit("replaced "), i.cast("string"), F.lit(" "), before, after)
-
-    def swapped(i: Column) -> Column:
-        before, after = around(i, 2)
-        a, b = F.substring(name, i, F.lit(1)), F.substring(name, i + 1, F.lit(1))
-        return F.when(a != b, F.concat(F.lit("swapped "), i.cast("string"), F.lit(" "), before, F.least(a, b), F.greatest(a, b), after))
-
-    places = F.when(n > 0, F.sequence(F.lit(1), n))
-    neighbours = F.when(n > 1, F.sequence(F.lit(1), n - 1))
-    none = F.array().cast("array<string>")
-    return F.concat(F.coalesce(F.transform(places, replaced), none), F.array_compact(F.coalesce(F.transform(neighbours, swapped), none)))
-
-
 def lookalike_imports(totals: DataFrame) -> DataFrame:
     """Imports one typing slip away from a more used import of the same language.
 
-    `totals` holds one row per (language_name, import_name) with total_usage. Names
-    are never paired within a group: if any lookalike is more used than a name,
-    then so is the most used one of a group that both belong to.
+    `totals` holds one row per (language_name, import_name) with total_usage.
+    Two names are one slip apart where they leave the same rest once a letter is
+    taken out of each, at the same place (replaced) or the same letter at
+    neighbouring places (swapped), or where one is the rest of the other. So names
+    are compared with the most used one of each such group, never in pairs.
     """
-    best = F.min(F.struct((-F.col("total_usage")).alias("less"), F.col("import_name").alias("name"))).alias("top")
-    slips = totals.select(*PAIR, "total_usage", F.explode(_slips(F.col("import_name"))).alias("slip"))
-    tops = slips.groupBy("language_name", "slip").agg(best, F.count(F.lit(1)).alias("names")).where("names > 1")
-    same_length = slips.join(tops, ["language_name", "slip"]).select(*PAIR, "total_usage", "top")
-
-    # A name with one character more meets the shorter name itself, of which there is one.
-    places = F.sequence(F.lit(1), F.char_length("import_name"))
-    shorter = F.transform(places, lambda i: F.concat(F.substring("import_name", F.lit(1), i - 1), F.substring("import_name", i + 1, F.char_length("import_name"))))
-    longer = totals.where("import_name <> ''").select("language_name", F.explode(F.array_distinct(shorter)).alias("short_name"), "import_name", "total_usage")
-    short = totals.select("language_name", F.col("import_name").alias("short_name"), F.col("total_usage").alias("short_usage"))
-    met = longer.join(short, ["language_name", "short_name"])
-
-    def offered(name: str, usage: str, other: str, other_usage: str) -> DataFrame:
-        top = F.struct((-F.col(other_usage)).alias("less"), F.col(other).alias("name")).alias("top")
-        return met.select("language_name", F.col(name).alias("import_name"), F.col(usage).alias("total_usage"), top)
-
-    long_side = offered("import_name", "total_usage", "short_name", "short_usage")
-    short_side = offered("short_name", "short_usage", "import_name", "total_usage")
-    more_used = same_length.unionByName(long_side).unionByName(short_side).where(-F.col("top.less") > F.col("total_usage"))
-    found = more_used.groupBy(*PAIR, "total_usage").agg(F.min("top").alias("top"))
+    name, place = F.col("import_name"), F.col("place")
+    offer = F.struct((-F.col("total_usage")).alias("less"), name.alias("name"))
+
+    def without(i: Column) -> Column:
+        """The letter at place i and the rest; the whole name at place 0."""
+        rest = F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.char_length(name)))
+        return F.struct(i.alias("place"), F.substring(name, i, F.lit(1)).alias("letter"), rest.alias("rest"))
+
+    known = totals.dropna(subset=[*PAIR, "total_usage"])
+    rests = known.select(*PAIR, "total_usage", F.explode(F.transform(F.sequence(F.lit(0), F.char_length(name)), without)).alias("r")).select(*PAIR, "total_usage", "r.*")
+    same = Window.partitionBy("language_name", "rest")
+    shared = rests.select("*", F.min(F.when(place == 0, offer)).over(same).alias("whole"), F.min(F.when(place > 0, offer)).over(same).alias("longer"), F.count(F.lit(1)).over(same).alias("names"))
+    replaced = F.min(offer).over(Window.partitionBy("language_name", "rest", "place"))
+    swapped = F.min(offer).over(Window.partitionBy("language_name", "rest", "letter").orderBy("place").rangeBetween(-1, 1))
+    tops = shared.where("names > 1").withColumn("replaced", replaced).withColumn("swapped", swapped)
+    tops = tops.select(*PAIR, "total_usage", F.when(place == 0, F.col("longer")).otherwise(F.least("whole", "replaced", "swapped")).alias("top"))
+    found = tops.where(-F.col("top.less") > F.col("total_usage")).groupBy(*PAIR, "total_usage").agg(F.min("top").alias("top"))
     return found.select(*PAIR, "total_usage", F.col("top.name").alias("lookalike_name"), (-F.col("top.less")).alias("lookalike_usage"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from importpulse.operators import names as N
 from importpulse.plans.extraction import with_extraction
-from importpulse.plans.inputs import mined_once, stored_usage
+from importpulse.plans.inputs import stored_usage
 from importpulse.sources.tables import PAIR
 
 
@@ -19,7 +19,7 @@ def run_package_usage(spark: SparkSession, folder: str) -> DataFrame:
 def run_lookalike_imports(spark: SparkSession, folder: str) -> DataFrame:
     """Imports that may be misspelt, or impostors of a more used import."""
     totals = stored_usage(spark, folder).groupBy(*PAIR).agg(F.sum("usage_count").cast("bigint").alias("total_usage"))
-    return N.lookalike_imports(mined_once(totals))
+    return N.lookalike_imports(totals)
 
 
 PACKAGE_USAGE_SQL = with_extraction(

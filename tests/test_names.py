@@ -27,6 +27,18 @@ def test_lookalikes_equal_brute_force(spark):
     assert len(want) > 100 and len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_lookalikes_never_collect_names_on_the_driver(spark, scratch, capsys):
+    """The names' file is small, but holds many times its size in names with a letter taken out."""
+    rows = [("Java", f"org.{i % 7}.name{i}", i) for i in range(2000)]
+    spark.createDataFrame(rows, "language_name string, import_name string, total_usage long").write.parquet(f"{scratch}/totals")
+    found = N.lookalike_imports(spark.read.parquet(f"{scratch}/totals"))
+    assert found.count() > 1000
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and "Broadcast" not in plan
+
+
 def test_packages_of_odd_names(spark):
     rows = spark.createDataFrame([(name,) for name in ("org.ab.C", "a..b", ".a", "a.", "", "plain")], "import_name string")
     got = {r[0]: r[1] for r in rows.select("import_name", N.packages_of(rows.import_name)).collect()}
