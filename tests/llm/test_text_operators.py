@@ -117,6 +117,17 @@ def test_edited_passages_are_found(spark):
     assert all(b in range(a - 4, a) for a, b in found)
 
 
+def test_edited_passage_of_common_lines_is_found(spark):
+    """All parts of the passage are common: 78 documents hold 30 words of it each. One holds it whole, and the last one edited."""
+    passage = words(5000, 80)
+    parts = [[*words(6000 + i, 40), *passage[at : at + 30], *words(7000 + i, 40)] for i, at in enumerate([*range(0, 60, 10)] * 13)]
+    edited = [f"edited{i}" if i in (25, 52) else word for i, word in enumerate(passage)]
+    rows = [(i, " ".join(text)) for i, text in enumerate([*parts, passage, edited], 1)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(80, 79)}
+    assert max(r.n_words for r in found) == 80
+
+
 def test_cutting_passages_keeps_other_columns(spark):
     rows = [(i, QUOTE if i else QUOTE + " more", i, "s", [i]) for i in range(2)] + [(5, words(7, 60)[0] + " " + QUOTE, 5, None, [5])]
     table = spark.createDataFrame(rows, "doc_id long, text string, spans int, row string, cut array<int>")
