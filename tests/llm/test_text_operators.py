@@ -128,6 +128,16 @@ def test_edited_passage_of_common_lines_is_found(spark):
     assert max(r.n_words for r in found) == 80
 
 
+def test_edited_passage_of_common_lines_is_cut(spark):
+    """As above, with other words: the last document goes on with nothing but its own ones."""
+    passage, own = words(5001, 80), words(8001, 60)
+    parts = [[*words(6100 + i, 40), *passage[at : at + 30], *words(7100 + i, 40)] for i, at in enumerate([*range(0, 60, 10)] * 13)]
+    edited = [f"edited{i}" if i in (25, 52) else word for i, word in enumerate(passage)]
+    rows = [(i, " ".join(text), 0) for i, text in enumerate([*parts, passage, [*edited, *own]], 1)]
+    cut = passage_dedup.cut_passages(spark.createDataFrame(rows, "doc_id long, text string, n_chars long"))
+    assert {r.doc_id: r.text for r in cut.collect()} == {i: text for i, text, _ in rows[:-1]} | {80: " ".join(own)}
+
+
 def test_cutting_passages_keeps_other_columns(spark):
     rows = [(i, QUOTE if i else QUOTE + " more", i, "s", [i]) for i in range(2)] + [(5, words(7, 60)[0] + " " + QUOTE, 5, None, [5])]
     table = spark.createDataFrame(rows, "doc_id long, text string, spans int, row string, cut array<int>")
