@@ -15,6 +15,7 @@ parts that are often known. A worker remembers the words and parts it has aligne
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -193,6 +194,28 @@ def _whole_starts(spans: np.ndarray) -> np.ndarray:
 _ALIGNERS: dict[str, TokenAligner] = {}
 
 
+def _linked(aligner: TokenAligner, texts: pd.Series) -> pd.DataFrame:
+    """Token counts, groups, distinct id pairs and their numbers of links for each text.
+
+    Remembered words hold no cycles, and the garbage collector would go through
+    them again and again. So it rests meanwhile and leaves them out afterwards.
+    """
+    rows = []
+    gc.disable()
+    try:
+        for at in range(0, len(texts), 250):
+            for pieces in aligner.align(texts.iloc[at : at + 250].tolist()):
+                links = np.frombuffer(b"".join([p.links for p in pieces]), np.int64).reshape(-1, 2)
+                pairs, where = np.unique(links[:, 0], return_inverse=True)
+                times = np.zeros(len(pairs), np.int64)
+                np.add.at(times, where, links[:, 1])
+                rows.append((sum([p.n_a for p in pieces]), sum([p.n_b for p in pieces]), ";".join([p.groups for p in pieces]), pairs, times))
+    finally:
+        gc.freeze()
+        gc.enable()
+    return pd.DataFrame(rows, columns=["n_a", "n_b", "groups", "pairs", "times"])
+
+
 def align_tokens(docs: DataFrame, byte_level_json: str, piece_model: bytes) -> DataFrame:
     """doc_id, n_a, n_b, groups, pairs and times for every row of `docs`.
 
@@ -209,15 +232,7 @@ def align_tokens(docs: DataFrame, byte_level_json: str, piece_model: bytes) -> D
         name = hashlib.sha256(sources.value[0].encode() + sources.value[1]).hexdigest() if not _ALIGNERS else next(iter(_ALIGNERS))
         if name not in _ALIGNERS:
             _ALIGNERS[name] = TokenAligner(*sources.value)
-        rows = []
-        for at in range(0, len(texts), 250):
-            for pieces in _ALIGNERS[name].align(texts.iloc[at : at + 250].tolist()):
-                links = np.frombuffer(b"".join([p.links for p in pieces]), np.int64).reshape(-1, 2)
-                pairs, where = np.unique(links[:, 0], return_inverse=True)
-                times = np.zeros(len(pairs), np.int64)
-                np.add.at(times, where, links[:, 1])
-                rows.append((sum([p.n_a for p in pieces]), sum([p.n_b for p in pieces]), ";".join([p.groups for p in pieces]), pairs, times))
-        return pd.DataFrame(rows, columns=["n_a", "n_b", "groups", "pairs", "times"])
+        return _linked(_ALIGNERS[name], texts)
 
     return docs.select("doc_id", aligned("text").alias("t")).select("doc_id", "t.*")
 

@@ -1,10 +1,12 @@
 """Periodic runs, shards and token alignment against brute force, on made-up rows."""
 
+import gc
 import os
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from importpulse.llm import periodic_runs, sharding
 from pyspark.sql import functions as F
@@ -180,3 +182,19 @@ def test_alignment_by_parts_equals_whole_texts(vocabularies):
         assert ";".join(p.groups for p in ours) == ";".join(p.groups for p in theirs)
         assert (sum(p.n_a for p in ours), sum(p.n_b for p in ours)) == (sum(p.n_a for p in theirs), sum(p.n_b for p in theirs))
         assert b"".join(p.links for p in ours) == b"".join(p.links for p in theirs)
+
+
+def test_remembered_words_are_left_out_of_garbage_collection(vocabularies):
+    from importpulse.llm import token_alignment
+
+    draw = random.Random(6)
+    texts = pd.Series([" ".join("".join(draw.choices("abcdefghij", k=8)) for _ in range(100)) for _ in range(300)])
+    aligner = token_alignment.TokenAligner(*vocabularies)
+    gc.collect()
+    before = gc.get_stats()
+    try:
+        token_alignment._linked(aligner, texts)
+        assert gc.isenabled() and gc.get_stats()[1:] == before[1:]
+        assert len(aligner.recent) > 20_000 and len(gc.get_objects()) < 20_000
+    finally:
+        gc.unfreeze()
