@@ -38,6 +38,8 @@ from importpulse.llm.token_counts import TokenCounter
 REMEMBERED = 300_000
 LONGEST_REMEMBERED = 64
 _WORD = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
+# White space before a space or at the end, where words can't be told by their spaces alone.
+_UNEVEN = re.compile(r"\s(?: |\Z)")
 _PART = re.compile(r"(?<=[A-Za-z])(?=[!-/:-@\[-^`{-~])|(?<=[!-~])(?=\n.)", re.DOTALL)
 # Stands before a part that begins inside a word, because an encoded text begins with a space.
 _LEAD = " a"
@@ -75,21 +77,23 @@ class TokenAligner:
         self.by_word = splits and not any("▁" in p.lstrip("▁") for p in pieces)
         spelled = [p for i, p in enumerate(pieces) if not (self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i))]
         self.by_part = self.by_word and not any(_PART.search(p) or "\n" in p for p in spelled)
+        # Every id with each sign that can follow it in the text of a group.
+        self.written = [f"{i}{sign}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for sign in ",|;"]
         self.recent: dict[str, Aligned | None] = {}
         self.earlier: dict[str, Aligned | None] = {}
 
     def align(self, texts: Sequence[str | None]) -> list[list[Aligned]]:
         """The aligned pieces of each text; none for an empty text or one that a tokenizer changes."""
-        split = [(_WORD.split(" " + text) if self.by_word else [" " + text]) if text else [] for text in texts]
-        known = self._known({piece for pieces in split for piece in pieces})
-        found = [[known[piece] for piece in pieces] for pieces in split]
-        return [[] if None in pieces else pieces for pieces in found]
+        split = [(_words(" " + text) if self.by_word else [" " + text]) if text else [] for text in texts]
+        known = self._known(set(chain.from_iterable(split)))
+        found = [list(map(known.__getitem__, pieces)) for pieces in split]
+        return [[] if None in pieces else pieces for pieces in found] if None in known.values() else found
 
     def _known(self, pieces: set[str]) -> dict[str, Aligned | None]:
         if len(self.recent) > REMEMBERED:
             self.earlier, self.recent = self.recent, {}
         known, new = self._remembered(pieces)
-        parts = {piece: _PART.split(piece) if self.by_part else [piece] for piece in new}
+        parts = {piece: _PART.split(piece) if self.by_part and not piece[1:].isalnum() else [piece] for piece in new}
         of_part, new = self._remembered({part for some in parts.values() for part in some})
         # New parts are encoded together, except the ends of texts that end with white space.
         alone = [part for part in new if part[-1].isspace()] if self.by_word else new
@@ -102,15 +106,11 @@ class TokenAligner:
 
     def _remembered(self, pieces: set[str]) -> tuple[dict[str, Aligned | None], list[str]]:
         """The pieces aligned before, and the others."""
-        known, new = {}, []
-        for piece in pieces:
-            if piece in self.recent:
-                known[piece] = self.recent[piece]
-            elif piece in self.earlier:
-                known[piece] = self.recent[piece] = self.earlier[piece]
-            else:
-                new.append(piece)
-        return known, new
+        known = {piece: self.recent[piece] for piece in self.recent.keys() & pieces}
+        again = {piece: self.earlier[piece] for piece in self.earlier.keys() & pieces.difference(known)}
+        self.recent.update(again)
+        known.update(again)
+        return known, list(pieces.difference(known))
 
     def _aligned(self, pieces: list[str]) -> list[Aligned | None]:
         """The pieces aligned one by one; None where the tokens don't spell a piece."""
@@ -137,10 +137,12 @@ class TokenAligner:
         cuts = np.concatenate([cuts, [(len(a_ids), len(b_ids))]])
         begins = a_spans[cuts[:-1, 0], 0]
         firsts = np.append(np.searchsorted(begins, at[np.cumsum([0, *map(len, led[:-1])])]), len(begins))
-        groups, links, ends = self._groups(cuts, a_ids, b_ids)
+        written, links, ends = self._groups(cuts, np.array(a_ids), spans[:, 0])
+        at_cut = cuts[firsts]
+        places, ends = at_cut.sum(axis=1).tolist(), ends[firsts].tolist()
         found = []
-        for g, h, (n_a, n_b), low, high in zip(firsts.tolist(), firsts[1:].tolist(), np.diff(cuts[firsts], axis=0).tolist(), ends[firsts].tolist(), ends[firsts[1:]].tolist()):
-            found.append(Aligned(n_a, n_b, ";".join(groups[g:h]), links[low:high].tobytes()))
+        for (n_a, n_b), i, j, low, high in zip(np.diff(at_cut, axis=0).tolist(), places, places[1:], ends, ends[1:]):
+            found.append(Aligned(n_a, n_b, "".join(written[i:j])[:-1], links[low:high]))
         return found if len(led) == len(pieces) else [aligned for aligned, follower in zip(found, [*led[1:], " "]) if follower[0] == " "]
 
     def _refined(self, cuts: np.ndarray, a_ids: list[int], b_ids: list[int]) -> np.ndarray:
@@ -153,29 +155,36 @@ class TokenAligner:
             found += [(n, places[end]) for n, end in enumerate(inner, i + 1) if end in places]
         return np.unique(np.concatenate([cuts, found]), axis=0) if found else cuts
 
-    @staticmethod
-    def _groups(cuts: np.ndarray, a_ids: list[int], b_ids: list[int]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Each group as text, the links of all groups, and where those of each group begin."""
+    def _groups(self, cuts: np.ndarray, a_ids: np.ndarray, b_ids: np.ndarray) -> tuple[list[str], bytes, np.ndarray]:
+        """The ids of all groups as text, each with the sign after it, the links of all groups, and where those of each group begin."""
         starts, widths = cuts[:-1], np.diff(cuts, axis=0)
-        a_first, b_first = np.array(a_ids)[starts[:, 0]], np.array(b_ids)[starts[:, 1]]
-        groups = [f"{x}|{y}" for x, y in zip(a_first.tolist(), b_first.tolist())]
-        larger, sizes = {}, np.full(len(groups), 2)
-        for g in np.flatnonzero((widths > 1).any(axis=1)).tolist():
+        # A group's ids of A stand before those of B; the last of each have signs of their own.
+        numbers = np.arange(len(widths))
+        signs = np.zeros(len(a_ids) + len(b_ids), np.int64)
+        signs[cuts[1:, 0] + starts[:, 1] - 1], signs[cuts[1:].sum(axis=1) - 1] = 1, 2
+        signs[np.arange(len(a_ids)) + starts[np.repeat(numbers, widths[:, 0]), 1]] += 3 * a_ids
+        signs[np.arange(len(b_ids)) + cuts[np.repeat(numbers, widths[:, 1]) + 1, 0]] += 3 * b_ids
+        larger, sizes = {}, widths.prod(axis=1)
+        for g in np.flatnonzero(sizes >= 100).tolist():  # equal ids are linked many times
             (i, j), (k, m) = cuts[g : g + 2].tolist()
-            ours, theirs = a_ids[i:k], b_ids[j:m]
-            groups[g] = f"{','.join(map(str, ours))}|{','.join(map(str, theirs))}"
-            if len(ours) * len(theirs) < 100:
-                larger[g] = [n for x in ours for y in theirs for n in (x << ID_BITS | y, 1)]
-            else:  # equal ids are linked many times
-                theirs = Counter(theirs).items()
-                larger[g] = [number for x, n in Counter(ours).items() for y, times in theirs for number in (x << ID_BITS | y, n * times)]
+            theirs = Counter(b_ids[j:m].tolist()).items()
+            larger[g] = [(x << ID_BITS | y, n * times) for x, n in Counter(a_ids[i:k].tolist()).items() for y, times in theirs]
             sizes[g] = len(larger[g])
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        links = np.ones(ends[-1], np.int64)
-        links[ends[:-1]] = a_first << ID_BITS | b_first
+        group = np.repeat(numbers, sizes)
+        ours, theirs = np.divmod(np.arange(ends[-1]) - ends[group], widths[group, 1])
+        links = np.ones((ends[-1], 2), np.int64)
+        links[:, 0] = a_ids[starts[group, 0] + ours] << ID_BITS | b_ids[starts[group, 1] + theirs]
         for g, some in larger.items():
             links[ends[g] : ends[g + 1]] = some
-        return groups, links, ends
+        return list(map(self.written.__getitem__, signs.tolist())), links.tobytes(), ends * links.itemsize * 2
+
+
+def _words(text: str) -> list[str]:
+    """The words of `text`, which begins with a space, each with the space before it."""
+    if "\0" in text or _UNEVEN.search(text):
+        return _WORD.split(text)
+    return text.replace(" ", "\0 ").split("\0")[1:]
 
 
 def _joined(parts: list[Aligned | None]) -> Aligned | None:
@@ -205,11 +214,12 @@ def _linked(aligner: TokenAligner, texts: pd.Series) -> pd.DataFrame:
     try:
         for at in range(0, len(texts), 250):
             for pieces in aligner.align(texts.iloc[at : at + 250].tolist()):
-                links = np.frombuffer(b"".join([p.links for p in pieces]), np.int64).reshape(-1, 2)
+                n_a, n_b, groups, links = zip(*pieces) if pieces else ((),) * 4
+                links = np.frombuffer(b"".join(links), np.int64).reshape(-1, 2)
                 pairs, where = np.unique(links[:, 0], return_inverse=True)
                 times = np.zeros(len(pairs), np.int64)
                 np.add.at(times, where, links[:, 1])
-                rows.append((sum([p.n_a for p in pieces]), sum([p.n_b for p in pieces]), ";".join([p.groups for p in pieces]), pairs, times))
+                rows.append((sum(n_a), sum(n_b), ";".join(groups), pairs, times))
     finally:
         gc.freeze()
         gc.enable()

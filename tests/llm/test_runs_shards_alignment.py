@@ -184,6 +184,16 @@ def test_alignment_by_parts_equals_whole_texts(vocabularies):
         assert b"".join(p.links for p in ours) == b"".join(p.links for p in theirs)
 
 
+def test_words_keep_the_space_before_them():
+    """Texts are split at single spaces; uneven white space, made up for the test, stays with the word before it."""
+    from importpulse.llm import token_alignment
+
+    assert token_alignment._words(" a b,\nc d") == [" a", " b,\nc", " d"]
+    draw = random.Random(7)
+    for text in [" ", "  ", " a ", *(" " + "".join(draw.choices("ab \n\0\x1c\u3000", k=draw.randint(1, 12))) for _ in range(3000))]:
+        assert token_alignment._words(text) == token_alignment._WORD.split(text)
+
+
 def test_remembered_words_are_left_out_of_garbage_collection(vocabularies):
     from importpulse.llm import token_alignment
 
