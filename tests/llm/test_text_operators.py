@@ -138,6 +138,22 @@ def test_edited_passage_of_common_lines_is_cut(spark):
     assert {r.doc_id: r.text for r in cut.collect()} == {i: text for i, text, _ in rows[:-1]} | {80: " ".join(own)}
 
 
+def test_texts_with_a_common_end_are_not_all_compared(spark, monkeypatch):
+    """Forty documents end alike. The last one does too, but mostly repeats one word, which only document 41 holds."""
+    end = words(9010, 13)
+    texts = [[*words(9100 + i, 60), *end] for i in range(40)] + [["again"] * 60, ["again"] * 37 + end]
+    compared, compare = [], passage_dedup._compared
+
+    def recorded(texts, regions):
+        compared.extend((r.doc_id, r.first_doc_id) for r in regions.collect())
+        return compare(texts, regions)
+
+    monkeypatch.setattr(passage_dedup, "_compared", recorded)
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts, 1)]
+    assert passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect() == []
+    assert {first for doc, first in compared if doc == 42} == {41}
+
+
 def test_cutting_passages_keeps_other_columns(spark):
     rows = [(i, QUOTE if i else QUOTE + " more", i, "s", [i]) for i in range(2)] + [(5, words(7, 60)[0] + " " + QUOTE, 5, None, [5])]
     table = spark.createDataFrame(rows, "doc_id long, text string, spans int, row string, cut array<int>")
