@@ -154,6 +154,24 @@ def test_texts_with_a_common_end_are_not_all_compared(spark, monkeypatch):
     assert {first for doc, first in compared if doc == 42} == {41}
 
 
+def test_edited_passage_is_compared_with_one_of_equal_texts(spark, monkeypatch):
+    """Parts of the passage are common; five documents are copies of it, and the last one holds it edited."""
+    passage = words(5002, 80)
+    parts = [[*words(6200 + i, 40), *passage[at : at + 30], *words(7200 + i, 40)] for i, at in enumerate([*range(0, 60, 10)] * 3)]
+    edited = [f"edited{i}" if i in (25, 52) else word for i, word in enumerate(passage)]
+    compared, compare = [], passage_dedup._compared
+
+    def recorded(texts, regions):
+        compared.extend((r.doc_id, r.first_doc_id) for r in regions.collect())
+        return compare(texts, regions)
+
+    monkeypatch.setattr(passage_dedup, "_compared", recorded)
+    rows = [(i, " ".join(text)) for i, text in enumerate([*parts, *[passage] * 5, edited], 1)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.first_doc_id, r.from_word, r.n_words) for r in found if r.doc_id == 24} == {(19, 0, 80)}
+    assert {first for doc, first in compared if doc == 24 and first > 18} == {19}
+
+
 def test_cutting_passages_keeps_other_columns(spark):
     rows = [(i, QUOTE if i else QUOTE + " more", i, "s", [i]) for i in range(2)] + [(5, words(7, 60)[0] + " " + QUOTE, 5, None, [5])]
     table = spark.createDataFrame(rows, "doc_id long, text string, spans int, row string, cut array<int>")
