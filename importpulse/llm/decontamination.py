Benchmark leaks: look up pairs of adjacent words before making seeds

Symptom: op10_benchmark_leaks took 530 CPU seconds per GB of documents, nearly all of it in the scan that looks for seeds.
Evidence: 15 seeds were hashed and looked up for every word, though only 7 % of adjacent word pairs occur in the benchmark. Spark also split each text twice in that scan, because posexplode adds a filter on the array's size, and the comparison afterwards split all texts again.
Fix: Every seed shape holds two adjacent words, so a left semi join with the benchmark's pairs now comes before the seeds are made. Texts are split once in the scan, and afterwards only those with a hit. Beyond about 33,000 benchmark words the pairs aren't looked up first.
Effect: at 0.6 GB of input CPU 568 -> 263 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 4154 -> 1106 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 86 -> 30 s, peak JVM execution memory of a task 96 -> 96 MB; with hot keys, at 0.6 GB of input CPU 272 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -7,6 +7,9 @@ of nine or more words of which ALIKE are the same holds at least one seed,
 wherever the replaced words stand. Around a hit, the words of both texts are
 compared at that alignment.
 
+Every shape has two adjacent words. Where a small benchmark lacks a document's
+pair of adjacent words, no seed is made around it.
+
 The seeds of a small benchmark are sent to every task. Those of a large one are
 joined by a shuffle, after a Bloom filter has set apart the document seeds that
 the benchmark lacks.
@@ -41,13 +44,24 @@ def _hashed(text: str) -> Column:
     return F.transform(words(text), lambda word: F.xxhash64(word))
 
 
-def _seeds(texts: DataFrame, key: str) -> DataFrame:
-    """(key, start, seed) of every shape at every word of the array column `words`."""
-    places = [[i for i, c in enumerate(shape) if c == "1"] for shape in SHAPES]
-    shapes = F.array(*(F.struct(*(F.lit(i).alias(name) for name, i in zip("abcd", at, strict=True))) for at in places))
-    starts = texts.select(key, "words", F.posexplode("words").alias("start", "word")).select(key, "words", "start", F.explode(shapes).alias("at"))
-    held = [F.get("words", F.col("start") + F.col(f"at.{name}")) for name in "abcd"]
-    return starts.where(F.col("start") + F.col("at.d") < F.size("words")).select(key, "start", F.xxhash64("at.b", "at.c", "at.d", *held).alias("seed"))
+def _pairs(texts: DataFrame, key: str) -> DataFrame:
+    """(key, words, start, pair) of every two adjacent words of the array column `words`: pair is their hash.
+
+    A plain posexplode would add a filter on the array's size, for which Spark splits every text a second time.
+    """
+    starts = texts.select(key, "words", F.posexplode_outer("words").alias("start", "word")).where(F.col("start") + 1 < F.size("words"))
+    return starts.select(key, "words", "start", F.xxhash64("word", F.get("words", F.col("start") + 1)).alias("pair"))
+
+
+def _seeds(pairs: DataFrame, key: str) -> DataFrame:
+    """(key, start, seed) of every shape around every row of `pairs`, which stands for the first two adjacent words of the shape."""
+    places = [[i - shape.index("11") for i, c in enumerate(shape) if c == "1"] for shape in SHAPES]
+    others = [[i for i in at if i not in (0, 1)] for at in places]
+    shapes = F.array(*(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in others))
+    placed = pairs.select(key, "words", "start", "pair", F.explode(shapes).alias("at"))
+    first, last = F.col("start") + F.col("at.a"), F.col("start") + F.col("at.b")
+    seed = F.xxhash64("pair", "at.a", "at.b", F.get("words", first), F.get("words", last))
+    return placed.where((first >= 0) & (last < F.size("words"))).select(key, "start", seed.alias("seed"))
 
 
 def _known_seeds(seeds: DataFrame, index: DataFrame, n_index: int) -> DataFrame:
@@ -96,23 +110,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, alike: float = ALIKE) -> D
     aren't searched.
     """
     items = stored(benchmark.select("item_id", _hashed("text").alias("words")).where(F.size("words") >= SHORTEST).distinct(), "items")
-    index = _seeds(items.select(F.struct("item_id", F.size("words").alias("size")).alias("item"), "words"), "item")
-    index = index.select("item", F.col("start").alias("item_start"), "seed")
-    texts = docs.where("doc_id is not null").select("doc_id", _hashed("text").alias("words"))
+    item_pairs = _pairs(items.select(F.struct("item_id", F.size("words").alias("size")).alias("item"), "words"), "item")
+    index = _seeds(item_pairs, "item").select("item", F.col("start").alias("item_start"), "seed")
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
     n_words = items.agg(F.sum(F.size("words"))).first()[0] or 0
-    seeds, n_index = _seeds(texts, "doc_id"), n_words * len(SHAPES)
+    pairs = _pairs(texts.select("doc_id", _hashed("text").alias("words")), "doc_id")
+    n_index = n_words * len(SHAPES)
     if n_index <= BROADCAST_ROWS:
-        index = F.broadcast(index)
+        known = pairs.join(F.broadcast(item_pairs.select("pair").distinct()), "pair", "left_semi")
+        index, seeds = F.broadcast(index), _seeds(known, "doc_id")
     else:
         index = stored(index, "benchmark-seeds")
-        seeds = _known_seeds(seeds, index, n_index)
+        seeds = _known_seeds(_seeds(pairs, "doc_id"), index, n_index)
     hits = seeds.join(index, "seed").select("doc_id", "item.item_id", "item.size", (F.col("start") - F.col("item_start")).alias("start_word"))
     hits = stored(hits.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "size", "start_word")).alias("hits")), "hits")
 
     # Only the words beside the item go on, so a long document isn't copied for each of its hits.
     before = F.least("hit.start_word", F.lit(0))
     beside = F.slice("words", F.greatest("hit.start_word", F.lit(0)) + 1, F.col("hit.size") + before)
-    near = texts.join(hits, "doc_id").select("doc_id", "words", F.explode("hits").alias("hit"))
+    near = texts.join(hits, "doc_id").select("doc_id", _hashed("text").alias("words"), "hits")
+    near = near.select("doc_id", "words", F.explode("hits").alias("hit"))
     near = near.select("doc_id", "hit.item_id", "hit.size", "hit.start_word", before.alias("before"), beside.alias("beside"))
     item = items.select("item_id", F.col("words").alias("item"), F.size("words").alias("size"))
     same = F.filter(F.sequence(F.lit(0), F.col("size") - 1), lambda i: F.get("beside", i + F.col("before")) == F.get("item", i))

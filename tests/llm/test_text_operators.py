@@ -220,6 +220,33 @@ def test_short_leaks_are_found_word_for_word(spark):
     assert {(r.doc_id, r.item_id, r.start_word) for r in found} == {(0, 1, 40), (0, 3, 41), (1, 3, 41)}
 
 
+def test_every_shape_finds_its_four_words(spark):
+    """Texts that share only the words of one shape, up to both their ends, share a seed at the right distance."""
+    shapes = list(enumerate(decontamination.SHAPES))
+    items = [(i, [10 * k + 1 if c == "1" else 10 * k + 2 for k, c in enumerate(shape)]) for i, shape in shapes]
+    texts = [(i, [7, 8, 9, *(10 * k + 1 if c == "1" else 10 * k + 3 for k, c in enumerate(shape))]) for i, shape in shapes]
+    item, text = (decontamination._seeds(decontamination._pairs(spark.createDataFrame(rows, "id int, words array<long>"), "id"), "id") for rows in (items, texts))
+    hits = text.join(item.withColumnRenamed("start", "item_start"), ["id", "seed"])
+    assert {(r.id, r.start - r.item_start) for r in hits.collect()} == {(i, 3) for i, _ in shapes}
+
+
+def test_leak_search_splits_each_text_once(spark, docs, monkeypatch):
+    """Words are split once to look for seeds, and then only in documents with a hit; odd rows match nothing."""
+    plans, stored = {}, decontamination.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(decontamination, "stored", noted)
+    leaks = decontamination.find_leaks(docs, spark.createDataFrame([(1, QUOTE), (1, QUOTE), (2, ""), (None, LONG)], "item_id long, text string"))
+    assert plans["hits"].count("split(") == 1
+    assert "LeftSemi" in plans["hits"]
+    last = leaks._jdf.queryExecution().optimizedPlan().toString()
+    assert last.index("split(") < last.index("Join Inner, (doc_id")
+    assert sorted((r.doc_id, r.item_id, r.start_word, r.n_matched) for r in leaks.collect()) == [(7, 1, 80, 70), (8, 1, 0, 70)]
+
+
 def test_large_benchmark_gives_the_same_leaks(spark, monkeypatch):
     """Beyond the size that is sent to every task, few seeds that the benchmark lacks are shuffled, and no leak is lost."""
     items = [words(100 + i, 20 + i) for i in range(60)]
